@@ -26,7 +26,7 @@ from chirpml.operators.models import (
     fit_classifier,
     labels_of,
     lr_intercepts,
-    naive_bayes,
+    naive_bayes as naive_bayes_estimator,
     naive_bayes_parameters as nb_parameter_rows,
     predicted_probability,
 )
@@ -274,6 +274,23 @@ def nb_holdout_confusion(spark: SparkSession, folder: str) -> DataFrame:
     rows = labelled_rows(spark, folder)
     train, held_out = rows.where(~id_divisible_by_5()), rows.where(id_divisible_by_5())
     counts = feat.fit_word_counts(train, SETTINGS)
-    model = fit_classifier(counts.transform(train), naive_bayes(), labels=BINARY_LABELS)
+    model = fit_classifier(counts.transform(train), naive_bayes_estimator(), labels=BINARY_LABELS)
     scored = model.transform(counts.transform(held_out))
     return confusion_matrix(scored)
+
+
+# --- class balancing -------------------------------------------------------------
+
+
+def kmeans_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with label-0 rows replaced by k-means centres (k = label-1 rows)."""
+    from chirpml.plans.sentiment import balanced_training_rows
+
+    return balanced_training_rows(spark, hate_train(spark, folder))
+
+
+def train_balanced_abuse_model(spark: SparkSession, folder: str) -> DataFrame:
+    """LR on TF-IDF buckets after balancing; report per split over the original rows."""
+    from chirpml.plans.sentiment import train_balanced_abuse_model as job
+
+    return job(spark, hate_train(spark, folder), new_work_folder(spark, "balanced_abuse_model"))
