@@ -31,6 +31,7 @@ from chirpml.operators.models import (
     predicted_probability,
 )
 from chirpml.operators.vocabulary import DEFAULT_VOCAB_SIZE, RankedVocabulary, ranked_vocabulary
+from chirpml.plans import sql_text as q
 from chirpml.plans.training import (
     ModelSet,
     id_divisible_by_5,
@@ -294,3 +295,55 @@ def train_balanced_abuse_model(spark: SparkSession, folder: str) -> DataFrame:
     from chirpml.plans.sentiment import train_balanced_abuse_model as job
 
     return job(spark, hate_train(spark, folder), new_work_folder(spark, "balanced_abuse_model"))
+
+
+# --- the same queries in DuckDB SQL, over the tables as views ----------------------
+
+_WORDS = q.remove_stop_words(f"string_split({q.clean('tweet')}, ' ')")
+_HELD_OUT = "coalesce(TRY_CAST(id AS DECIMAL(38,0)) % 5 = 0, false)"
+
+TOKENIZE_SQL = f"SELECT DISTINCT id, string_split({q.clean('tweet')}, ' ') AS tokens FROM hate_train"
+REMOVE_STOP_WORDS_SQL = f"SELECT DISTINCT id, {_WORDS} AS words FROM hate_train"
+BIGRAMS_SQL = f"SELECT DISTINCT id, {q.bigrams('words')} AS bigrams FROM (SELECT id, {_WORDS} AS words FROM hate_train)"
+_ROW_BIGRAMS = f"""
+rows AS (SELECT row_number() OVER () AS rid, id, {q.bigrams('words')} AS g
+         FROM (SELECT id, {_WORDS} AS words FROM hate_train)),
+grams AS (SELECT rid, id, unnest(g) AS bigram FROM rows),
+totals AS (SELECT bigram, count(*) AS total_count, count(DISTINCT rid) AS doc_count FROM grams GROUP BY bigram),
+ranked AS (SELECT *, row_number() OVER (ORDER BY total_count DESC, bigram) <= {DEFAULT_VOCAB_SIZE} AS in_vocabulary
+           FROM totals)
+"""
+BIGRAM_VOCABULARY_SQL = f"WITH {_ROW_BIGRAMS} SELECT bigram, total_count, doc_count, in_vocabulary FROM ranked"
+BIGRAM_COUNTS_SQL = f"""
+WITH {_ROW_BIGRAMS},
+one_row AS (SELECT id, min(rid) AS rid FROM rows GROUP BY id)
+SELECT g.id, g.bigram, CAST(count(*) AS DOUBLE) AS count
+FROM grams g JOIN one_row o ON g.rid = o.rid JOIN ranked r ON r.bigram = g.bigram AND r.in_vocabulary
+GROUP BY g.id, g.bigram
+"""
+NB_HOLDOUT_CONFUSION_SQL = f"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid, label, {_WORDS} AS words, {_HELD_OUT} AS held
+  FROM hate_train WHERE label IN (0, 1)),
+tok AS (SELECT rid, label, held, unnest(words) AS w FROM rows),
+vocab AS (SELECT w FROM (SELECT w, count(*) AS n FROM tok WHERE NOT held GROUP BY w)
+          QUALIFY row_number() OVER (ORDER BY n DESC, w) <= {DEFAULT_VOCAB_SIZE}),
+dims AS (SELECT count(*) AS d FROM vocab),
+classes AS (SELECT * FROM (VALUES (0.0), (1.0)) AS t(label)),
+n_c AS (SELECT c.label, count(r.rid) AS n FROM classes c LEFT JOIN rows r ON r.label = c.label AND NOT r.held
+        GROUP BY c.label),
+prior AS (SELECT label, ln((n + 1.0) / ((SELECT sum(n) FROM n_c) + 2.0)) AS lp FROM n_c),
+x_cj AS (SELECT label, w, count(*) AS x FROM tok JOIN vocab USING (w) WHERE NOT held GROUP BY label, w),
+x_c AS (SELECT c.label, coalesce(sum(x.x), 0) AS total FROM classes c LEFT JOIN x_cj x USING (label) GROUP BY c.label),
+theta AS (SELECT c.label, v.w, ln((coalesce(x.x, 0) + 1.0) / (c.total + (SELECT d FROM dims))) AS lt
+          FROM x_c c CROSS JOIN vocab v LEFT JOIN x_cj x ON x.label = c.label AND x.w = v.w),
+held_counts AS (SELECT rid, w, count(*) AS k FROM tok JOIN vocab USING (w) WHERE held GROUP BY rid, w),
+scores AS (
+  SELECT r.rid, r.label AS truth, p.label AS cls,
+         p.lp + coalesce((SELECT sum(h.k * t.lt) FROM held_counts h JOIN theta t ON t.w = h.w AND t.label = p.label
+                          WHERE h.rid = r.rid), 0) AS score
+  FROM rows r CROSS JOIN prior p WHERE r.held),
+predicted AS (SELECT rid, truth, cls AS prediction FROM scores
+              QUALIFY row_number() OVER (PARTITION BY rid ORDER BY score DESC, cls) = 1)
+SELECT truth AS label, prediction, count(*) AS count FROM predicted GROUP BY truth, prediction
+"""

@@ -53,3 +53,13 @@ def preview(df: DataFrame, n: int = 20, order_col: str = "id") -> DataFrame:
 def preview_test_sheet(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` test-sheet rows by id (compared as text)."""
     return preview(table(spark, folder, "hate_test").select("id", "tweet"), n)
+
+
+# --- the same queries in DuckDB SQL, over the tables as views ----------------------
+
+ROW_COUNT_SQL = " UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS rows FROM {n}" for n in POST_TABLES)
+LABEL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST(label AS DOUBLE) AS label, count(*) AS rows FROM {n} GROUP BY label"
+    for n in LABELLED_TABLES
+)
+PREVIEW_SQL = "SELECT id, tweet FROM hate_test ORDER BY id LIMIT 20"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chirpml.functions import text as tx
 from chirpml.operators.cleaner import TextCleaner
 from chirpml.operators.lemmas import lemma_map, lemmatize_texts, sentence_tokens as token_table
+from chirpml.plans import sql_text as q
 from chirpml.session import new_work_folder, table
 
 
@@ -122,3 +123,45 @@ def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01)
         F.approx_count_distinct(F.when(F.col("x.k") == 0, F.col("x.t")), rsd).cast("double").alias("words_est"),
         F.approx_count_distinct(F.when(F.col("x.k") == 1, F.col("x.t")), rsd).cast("double").alias("bigrams_est"),
     )
+
+
+# --- the same queries in DuckDB SQL, over the tables as views ----------------------
+
+FILL_NULL_TEXT_SQL = f"SELECT id, {q.fill_null('tweet')} AS text FROM hate_test"
+STRIP_MENTIONS_SQL = f"SELECT id, {q.strip_mentions('tweet')} AS text FROM hate_test WHERE tweet IS NOT NULL"
+LOWERCASE_SQL = "SELECT id, lower(tweet) AS text FROM hate_test WHERE tweet IS NOT NULL"
+STRIP_SPECIAL_CHARS_SQL = f"SELECT id, {q.strip_special('tweet')} AS text FROM hate_test WHERE tweet IS NOT NULL"
+CLEAN_TEXT_SQL = f"SELECT id, {q.clean('tweet')} AS cleaned FROM sentiment_posts"
+_STRIPPED = q.strip_special(f"lower({q.strip_mentions(q.fill_null('tweet'))})")
+DROP_SHORT_WORDS_SQL = f"SELECT id, {q.normalise(_STRIPPED)} AS text FROM sentiment_posts"
+DROP_SHORT_WORDS_MIN3_SQL = f"""
+SELECT id, array_to_string(list_filter(string_split(t, ' '), lambda w: length({q.squeeze('w')}) >= 3), ' ') AS text
+FROM (SELECT id, {q.normalise(_STRIPPED)} AS t FROM sentiment_posts)
+"""
+SQUEEZE_REPEATS_SQL = f"""
+SELECT word, {q.squeeze('word')} AS squeezed, length({q.squeeze('word')}) AS squeezed_length
+FROM (SELECT DISTINCT unnest(string_split({q.clean('tweet')}, ' ')) AS word FROM sentiment_posts)
+WHERE word <> ''
+"""
+SENTENCE_TOKENS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT id, {q.clean('tweet')} AS cleaned FROM sentiment_posts)
+SELECT id, cleaned, 0 AS sentence_no, CAST(i - 1 AS INTEGER) AS token_no, string_split(cleaned, ' ')[i] AS token
+FROM pairs, range(1, len(string_split(cleaned, ' ')) + 1) AS r(i) WHERE cleaned <> ''
+UNION ALL
+SELECT id, cleaned, 0, 0, NULL FROM pairs WHERE cleaned = ''
+"""
+LEMMATIZE_SQL = f"""
+WITH pairs AS (SELECT DISTINCT id, {q.clean('tweet')} AS cleaned FROM sentiment_posts),
+lemmas AS (
+  SELECT form, arg_min(lemma, [CASE pos WHEN 'VERB' THEN 1 WHEN 'NOUN' THEN 2 WHEN 'ADJ' THEN 3
+                                         WHEN 'ADV' THEN 4 ELSE 5 END::VARCHAR, lemma]) AS lemma
+  FROM lemma_forms GROUP BY form),
+tokens AS (
+  SELECT id, cleaned, i, string_split(cleaned, ' ')[i] AS token
+  FROM pairs, range(1, len(string_split(cleaned, ' ')) + 1) AS r(i) WHERE cleaned <> '')
+SELECT p.id, p.cleaned, coalesce(l.lemmas, '') AS lemmas
+FROM pairs p LEFT JOIN (
+  SELECT id, cleaned, string_agg(coalesce(x.lemma, t.token), ' ' ORDER BY i) AS lemmas
+  FROM tokens t LEFT JOIN lemmas x ON x.form = t.token GROUP BY id, cleaned) l
+ON p.id = l.id AND p.cleaned = l.cleaned
+"""

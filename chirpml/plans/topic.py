@@ -40,3 +40,28 @@ def upsert_latest_predictions(spark: SparkSession, folder: str, batches: int = 4
     for batch in LatestPredictions.time_batches(records, batches):
         latest.merge(batch)
     return latest.read().select("tweetId", "prediction", "published_at")
+
+
+# --- the same queries in DuckDB SQL, over the tables as views ----------------------
+
+_OBJECT = "json_valid(v) AND json_type(v) = 'OBJECT'"
+READ_PREDICTION_TOPIC_SQL = f"""
+SELECT partition, "offset",
+  CASE WHEN {_OBJECT} AND json_type(v, '$.tweetId') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(v, '$.tweetId') AS BIGINT) END AS tweetId,
+  CASE WHEN {_OBJECT} AND json_type(v, '$.prediction') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN TRY_CAST(json_extract(v, '$.prediction') AS DOUBLE) END AS prediction
+FROM (SELECT partition, "offset", decode(value) AS v FROM prediction_messages)
+"""
+ENCODE_MESSAGES_SQL = f"""
+SELECT partition, "offset", CAST(tweetId AS VARCHAR) AS key,
+  '{{"tweetId":' || CAST(tweetId AS VARCHAR)
+  || CASE WHEN prediction IS NULL THEN '' ELSE ',"prediction":' || CAST(prediction AS VARCHAR) END || '}}' AS value
+FROM ({READ_PREDICTION_TOPIC_SQL}) WHERE tweetId IS NOT NULL
+"""
+CLASS_NAMES_SQL = f"""
+SELECT partition, "offset", prediction,
+  CASE WHEN prediction IS NULL THEN NULL WHEN prediction = 0 THEN 'negative' WHEN prediction = 2 THEN 'neutral'
+       WHEN prediction = 4 THEN 'positive' ELSE 'invalid prediction' END AS class_name
+FROM ({READ_PREDICTION_TOPIC_SQL})
+"""
