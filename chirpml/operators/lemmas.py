@@ -50,33 +50,28 @@ def sentence_tokens(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     """
     text = F.col(text_col)
     sentences = F.when(text == "", F.array(F.lit(""))).otherwise(F.split(text, SENTENCE_BREAK))
-    words = F.transform(sentences, _words)
-    sizes = F.transform(words, lambda w: F.size(w))
-    # A sentence's first token number is the word count of the sentences before it.
-    offsets = F.transform(
-        sizes, lambda _, i: F.aggregate(F.slice(sizes, 1, i), F.lit(0), lambda acc, x: acc + x)
+    # One fold over the (few) sentences gives each sentence's first token number.
+    starts = F.aggregate(
+        sentences,
+        F.struct(F.array().cast("array<int>").alias("starts"), F.lit(0).alias("next")),
+        lambda acc, s: F.struct(
+            F.concat(acc["starts"], F.array(acc["next"])).alias("starts"),
+            (acc["next"] + F.size(_words(s))).alias("next"),
+        ),
+    )["starts"]
+    per_sentence = df.select(
+        *keys,
+        F.posexplode(F.arrays_zip(sentences.alias("sentence"), starts.alias("start"))).alias("sentence_no", "s"),
     )
-    items = F.flatten(
-        F.transform(
-            F.arrays_zip(words.alias("w"), offsets.alias("o")),
-            lambda z, i: F.transform(
-                z["w"],
-                lambda tok, j: F.struct(
-                    i.alias("sentence_no"), (z["o"] + j).alias("token_no"), tok.alias("token")
-                ),
-            ),
-        )
+    tokens = per_sentence.select(
+        *keys, "sentence_no", "s.start", F.posexplode_outer(_words(F.col("s.sentence"))).alias("j", "token")
     )
-    empty = F.array(
-        F.struct(
-            F.lit(0).alias("sentence_no"),
-            F.lit(0).alias("token_no"),
-            F.lit(None).cast("string").alias("token"),
-        )
-    )
-    items = F.when(F.size(items) == 0, empty).otherwise(items)
-    return df.select(*keys, F.explode(items).alias("t")).select(
-        *keys, "t.sentence_no", "t.token_no", "t.token"
+    # A sentence without words keeps a row only when it is the text's only sentence.
+    return tokens.where(F.col("token").isNotNull() | (F.col("sentence_no") == 0)).select(
+        *keys,
+        "sentence_no",
+        (F.col("start") + F.coalesce(F.col("j"), F.lit(0))).cast("int").alias("token_no"),
+        "token",
     )
 
 

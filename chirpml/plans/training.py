@@ -68,22 +68,26 @@ def train_models(
     chain = fit_feature_chain(train, settings)
     chain.write().overwrite().save(paths["features"])
     labels = labels if labels is not None else label_values(train)
-    vectors = (
-        index_labels(chain.transform(train), labels)
-        .select("label", "label_index", FEATURES)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    fitted = {}
+    vectors = index_labels(chain.transform(train), labels).select("label", "label_index", FEATURES)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for kind in kinds:
-            model = fit_classifier(vectors, CLASSIFIERS[kind](), labels=labels)
-            model.write().overwrite().save(paths[kind])
-            fitted[kind] = model
+        fitted = fit_and_save(vectors, paths, kinds, labels)
     finally:
         vectors.unpersist()
     return ModelSet(folder, chain, fitted)
 
 
+def fit_and_save(vectors: DataFrame, paths: dict[str, str], kinds: tuple[str, ...],
+                 labels: list[float]) -> dict[str, PipelineModel]:
+    """Fit each classifier on ``vectors`` (label_index, features) and save it."""
+    fitted = {}
+    for kind in kinds:
+        model = fit_classifier(vectors, CLASSIFIERS[kind](), labels=labels)
+        model.write().overwrite().save(paths[kind])
+        fitted[kind] = model
+    return fitted
+
+
 def load_models(folder: str, kinds: tuple[str, ...] = ("nb", "lr")) -> ModelSet:
     """Reload a model set saved by :func:`train_models`."""
     paths = model_paths(folder)
