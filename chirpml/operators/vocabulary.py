@@ -14,6 +14,8 @@ driver - the same bound ``CountVectorizer`` itself has.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -21,6 +23,8 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirpml.session import has_at_most
+
 DEFAULT_VOCAB_SIZE = 262_144
 
 
@@ -66,8 +70,56 @@ def top_terms(totals: DataFrame, k: int) -> DataFrame:
     if cum_at_cut == k:
         return above.unionByName(totals.where(F.col("total_count") == count_at_cut))
     room = k - (cum_at_cut - n_at_cut)
-    ties = totals.where(F.col("total_count") == count_at_cut).orderBy("term").limit(room)
-    return above.unionByName(ties)
+    ties = totals.where(F.col("total_count") == count_at_cut)
+    return above.unionByName(smallest_terms(ties, room))
+
+
+# Groups up to this many terms are sorted directly; larger ones are narrowed first.
+DIRECT_SORT_MAX = 1_000_000
+
+
+def smallest_terms(terms: DataFrame, room: int, direct_max: int = DIRECT_SORT_MAX) -> DataFrame:
+    """The ``room`` rows of ``terms`` with the smallest ``term`` in code-point order.
+
+    A top-k over a huge group would end in one task merging k rows from every
+    partition.  Instead, term prefixes of growing length are counted (one
+    small aggregation per length, at most one row per distinct prefix); all
+    terms under smaller prefixes are taken whole, and only the terms under
+    the prefix where the cut falls go on to the next length.  The final,
+    bounded remainder is sorted exactly.
+    """
+    taken: list[DataFrame] = []
+    remaining = terms
+    depth = 0
+    while room > 0:
+        if has_at_most(remaining, direct_max):
+            taken.append(remaining.orderBy("term").limit(room))
+            break
+        depth += 1
+        prefix = F.substring("term", 1, depth)
+        counts = sorted(
+            (r["p"], r["n"]) for r in remaining.groupBy(prefix.alias("p")).agg(F.count("*").alias("n")).collect()
+        )
+        before, cut = 0, None
+        for p, n in counts:
+            if before + n >= room:
+                cut = p
+                break
+            before += n
+        if cut is None:
+            taken.append(remaining)
+            break
+        if before:
+            taken.append(remaining.where(prefix < F.lit(cut)))
+        room -= before
+        under_cut = remaining.where(prefix == F.lit(cut))
+        if dict(counts)[cut] == room:
+            taken.append(under_cut)
+            break
+        # Terms under one prefix differ only after it, so each next level has at
+        # most one row per distinct character.
+        remaining = under_cut
+    return reduce(DataFrame.unionByName, taken) if taken else terms.limit(0)
 
 
 def ranked_vocabulary(df: DataFrame, terms_col: str, k: int) -> DataFrame:

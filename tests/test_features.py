@@ -129,3 +129,13 @@ def test_feature_chain_reload_gives_same_rows(spark, small, tmp_folder):
     a = long_features(chain.transform(posts), ["id"], chain).collect()
     b = long_features(reloaded.transform(posts), ["id"], reloaded).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_smallest_terms_narrows_large_groups_exactly(spark):
+    from chirpml.operators.vocabulary import smallest_terms
+
+    words = ["b", "a", "ab", "abc", "abd", "ba", "bb", "c", "ca", "a#", "aa", "zz", "abca"]
+    df = spark.createDataFrame([(w,) for w in words], "term string")
+    for room in range(0, len(words) + 2):
+        got = sorted(r["term"] for r in smallest_terms(df, room, direct_max=2).collect())
+        assert got == sorted(words)[:room], room
