@@ -1,9 +1,10 @@
 """Access to the entries of ML vectors without densifying them.
 
-Spark serialises a vector to JSON as ``{"type":0,"size":n,"indices":[..],
-"values":[..]}`` (sparse) or ``{"type":1,"values":[..]}`` (dense).  Parsing
-that back gives plain arrays on the JVM side, so a 262,164-slot sparse vector
-costs only its non-zero entries.
+A vector cast to text reads ``(size,[i1,i2,..],[v1,v2,..])`` when sparse and
+``[v1,v2,..]`` when dense, with every double written so that it parses back
+to the same value.  Parsing that text with built-in string functions gives
+the stored entries as plain arrays on the JVM side, so a 262,164-slot sparse
+vector costs only its non-zero entries, and no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -11,13 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_VECTOR_JSON = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
+def _items(text: Column) -> Column:
+    """Comma-separated items of ``text``; the empty text has none."""
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ","))
 
 
-def vector_struct(c: Column | str) -> Column:
-    """The vector as ``struct<type, size, indices, values>``."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.from_json(F.to_json(F.struct(col.alias("v"))), _VECTOR_JSON)["v"]
+def vector_parts(c: Column | str) -> tuple[Column, Column, Column]:
+    """``(size, indices, values)`` of a vector column, as int, array<int> and array<double>."""
+    s = (F.col(c) if isinstance(c, str) else c).cast("string")
+    sparse = s.startswith("(")
+    values = _items(
+        F.when(sparse, F.regexp_extract(s, r"\],\[([^\]]*)\]\)$", 1)).otherwise(F.regexp_extract(s, r"^\[(.*)\]$", 1))
+    )
+    indices = F.when(sparse, _items(F.regexp_extract(s, r"^\(\d+,\[([^\]]*)\]", 1))).otherwise(
+        F.transform(values, lambda _, i: i.cast("string"))
+    )
+    size = F.when(sparse, F.regexp_extract(s, r"^\((\d+),", 1).cast("int")).otherwise(F.size(values))
+    return (
+        size,
+        F.transform(indices, lambda x: x.cast("int")),
+        F.transform(values, lambda x: x.cast("double")),
+    )
 
 
 def vector_entries(df: DataFrame, vector_col: str, keep: list[str], keep_zeros: bool = False) -> DataFrame:
@@ -26,20 +41,10 @@ def vector_entries(df: DataFrame, vector_col: str, keep: list[str], keep_zeros:
     Sparse vectors give their stored entries; dense vectors give every slot.
     Zero values are dropped unless ``keep_zeros``.
     """
-    s = vector_struct(vector_col)
-    entries = F.when(
-        s["type"] == 0,
-        F.arrays_zip(s["indices"].alias("index"), s["values"].alias("value")),
-    ).otherwise(
-        F.arrays_zip(
-            F.sequence(F.lit(0), F.greatest(F.size(s["values"]) - 1, F.lit(0))).alias("index"),
-            s["values"].alias("value"),
-        )
-    )
-    size = F.coalesce(s["size"], F.size(s["values"]))
-    out = df.select(*keep, size.alias("size"), F.explode(entries).alias("e")).select(
-        *keep, F.col("e.index").alias("index"), F.col("e.value").alias("value"), "size"
-    )
+    size, indices, values = vector_parts(vector_col)
+    out = df.select(
+        *keep, size.alias("size"), F.explode(F.arrays_zip(indices.alias("index"), values.alias("value"))).alias("e")
+    ).select(*keep, F.col("e.index").alias("index"), F.col("e.value").alias("value"), "size")
     if not keep_zeros:
         out = out.where(F.col("value") != 0.0)
     return out

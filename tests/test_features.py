@@ -139,3 +139,19 @@ def test_smallest_terms_narrows_large_groups_exactly(spark):
     for room in range(0, len(words) + 2):
         got = sorted(r["term"] for r in smallest_terms(df, room, direct_max=2).collect())
         assert got == sorted(words)[:room], room
+
+
+def test_vector_entries_sparse_dense_and_empty(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from chirpml.functions.vectors import vector_entries
+
+    df = spark.createDataFrame(
+        [(1, Vectors.sparse(5, [1, 3], [2.0, 0.1])), (2, Vectors.dense([1.5, 0.0, -3e-17])), (3, Vectors.sparse(4, [], [])),
+         (4, Vectors.sparse(3, [0, 2], [0.0, 1e300]))],
+        ["id", "v"],
+    )
+    got = sorted(tuple(r) for r in vector_entries(df, "v", ["id"]).collect())
+    assert got == [(1, 1, 2.0, 5), (1, 3, 0.1, 5), (2, 0, 1.5, 3), (2, 2, -3e-17, 3), (4, 2, 1e300, 3)]
+    kept = sorted(tuple(r) for r in vector_entries(df, "v", ["id"], keep_zeros=True).collect())
+    assert (2, 1, 0.0, 3) in kept and (4, 0, 0.0, 3) in kept and not [r for r in kept if r[0] == 3]
