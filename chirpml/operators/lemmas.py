@@ -75,30 +75,45 @@ def sentence_tokens(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     )
 
 
-def lemmatize_texts(texts: DataFrame, keys: list[str], text_col: str, lemmas: DataFrame, out_col: str) -> DataFrame:
-    """``keys`` plus ``out_col``: each word of ``text_col`` replaced by its lemma.
+def text_key(c: Column | str) -> Column:
+    """A 16-byte digest that stands for a text in groupings and joins."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.unhex(F.md5(col))
 
-    ``texts`` must be unique on ``keys``.  Words missing from the lexicon stay
-    as they are; a text without words stays empty.  The result has as many
-    words as the text.
+
+def lemmatize_distinct(df: DataFrame, id_cols: list[str], text_col: str, lemmas: DataFrame, out_col: str) -> DataFrame:
+    """Distinct ``(id_cols, text_col)`` rows with ``out_col``: each word replaced by its lemma.
+
+    Texts are keyed by a 128-bit digest, so token rows carry a few bytes of
+    key instead of the whole text; the regroup runs on the partitioning of
+    the de-duplication and the text is joined back once.  Words missing
+    from the lexicon stay as they are; a text without words stays empty;
+    the result has as many words as the text.
     """
+    keys = [*id_cols, "__key"]
+    texts = (
+        df.select(*id_cols, text_col)
+        .groupBy(*id_cols, text_key(text_col).alias("__key"))
+        .agg(F.first(text_col).alias(text_col))
+    )
     tokens = texts.select(*keys, F.posexplode_outer(_words(F.col(text_col))).alias("token_no", "token"))
     looked_up = tokens.join(
         broadcast_if_small(lemmas).withColumnRenamed("form", "token"), on="token", how="left"
     ).select(*keys, "token_no", F.coalesce("lemma", "token").alias("lemma"))
-    return looked_up.groupBy(*keys).agg(
+    regrouped = looked_up.groupBy(*keys).agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("token_no", "lemma"))), lambda x: x["lemma"]),
             " ",
         ).alias(out_col)
     )
+    return texts.join(regrouped, keys).select(*id_cols, text_col, out_col)
 
 
 def lemmatize_column(df: DataFrame, text_col: str, out_col: str, lemmas: DataFrame) -> DataFrame:
     """``df`` with ``out_col`` set to the lemmatized ``text_col`` (a cleaned text)."""
-    key = "__text"
-    texts = df.select(F.col(text_col).alias(key)).distinct()
-    mapped = lemmatize_texts(texts, [key], key, lemmas, "__lemmas")
-    joined = df.join(mapped, df[text_col].eqNullSafe(mapped[key]), "left")
+    mapped = lemmatize_distinct(df, [], text_col, lemmas, "__lemmas").select(
+        text_key(text_col).alias("__key"), "__lemmas"
+    )
+    joined = df.withColumn("__key", text_key(text_col)).join(mapped, "__key", "left")
     others = [F.col(f"`{c}`") for c in df.columns if c != out_col]
     return joined.select(*others, F.col("__lemmas").alias(out_col))

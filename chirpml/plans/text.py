@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chirpml.functions import text as tx
 from chirpml.operators.cleaner import TextCleaner
-from chirpml.operators.lemmas import lemma_map, lemmatize_texts, sentence_tokens as token_table
+from chirpml.operators.lemmas import lemma_map, lemmatize_distinct, sentence_tokens as token_table
 from chirpml.plans import sql_text as q
 from chirpml.session import new_work_folder, table
 
@@ -89,7 +89,7 @@ def sentence_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct (id, cleaned text) pair with its words replaced by lemmas."""
     lemmas = lemma_map(table(spark, folder, "lemma_forms"))
-    return lemmatize_texts(_cleaned_pairs(spark, folder), ["id", "cleaned"], "cleaned", lemmas, "lemmas")
+    return lemmatize_distinct(clean_text(spark, folder), ["id"], "cleaned", lemmas, "lemmas")
 
 
 def cleaner_stage(spark: SparkSession, folder: str, output_col: str = "body_clean") -> DataFrame:
