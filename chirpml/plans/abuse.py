@@ -347,3 +347,36 @@ predicted AS (SELECT rid, truth, cls AS prediction FROM scores
               QUALIFY row_number() OVER (PARTITION BY rid ORDER BY score DESC, cls) = 1)
 SELECT truth AS label, prediction, count(*) AS count FROM predicted GROUP BY truth, prediction
 """
+
+
+# --- held-out evaluation of both classifiers -----------------------------------------
+
+
+def _held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out labelled rows scored by NB and LR fitted on the training split."""
+    models = _train_split_models(spark, folder, ("nb", "lr"))
+    held_out = labelled_rows(spark, folder).where(id_divisible_by_5())
+    vectors = models.features.transform(held_out).select("label", feat.FEATURES)
+    scored = [
+        models.classifiers[kind].transform(vectors).select(F.lit(kind).alias("model"), "label", "prediction")
+        for kind in ("nb", "lr")
+    ]
+    return scored[0].unionByName(scored[1])
+
+
+def held_out_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per classifier, counts of held-out labelled rows by label and prediction."""
+    return confusion_matrix(_held_out_scores(spark, folder), ["model"])
+
+
+def held_out_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per classifier, the share of held-out labelled rows predicted right."""
+    hit = F.coalesce(F.col("label") == F.col("prediction"), F.lit(False)).cast("double")
+    return _held_out_scores(spark, folder).groupBy("model").agg(F.avg(hit).alias("accuracy"))
+
+
+def label_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer labels joined to Naive Bayes predictions for the test sheet, one row per match."""
+    models = _full_models(spark, folder, "nb")
+    predictions = models.score(hate_test(spark, folder), "nb")
+    return join_answers(table(spark, folder, "hate_truth"), predictions).select("id", "label", "prediction")
