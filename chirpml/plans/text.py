@@ -113,15 +113,13 @@ def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01)
     cleaned = _sentiment(spark, folder).select("label", tx.clean_text("tweet").alias("c"))
     words = StopWordsRemover(inputCol="w", outputCol="f").transform(Tokenizer(inputCol="c", outputCol="w").transform(cleaned))
     grams = NGram(n=2, inputCol="f", outputCol="g").transform(words)
-    items = F.concat(
-        F.transform(F.filter("f", lambda w: w != ""), lambda w: F.struct(F.lit(0).alias("k"), w.alias("t"))),
-        F.transform("g", lambda g: F.struct(F.lit(1).alias("k"), g.alias("t"))),
-    )
+    # Words never hold a space and bigrams always do, so one stream carries both.
     # explode_outer keeps a row for posts without words, so every label appears.
-    exploded = grams.select("label", F.explode_outer(F.array_distinct(items)).alias("x"))
-    return exploded.groupBy("label").agg(
-        F.approx_count_distinct(F.when(F.col("x.k") == 0, F.col("x.t")), rsd).cast("double").alias("words_est"),
-        F.approx_count_distinct(F.when(F.col("x.k") == 1, F.col("x.t")), rsd).cast("double").alias("bigrams_est"),
+    terms = grams.select("label", F.explode_outer(F.concat("f", "g")).alias("t"))
+    is_bigram = F.instr(F.col("t"), " ") > 0
+    return terms.groupBy("label").agg(
+        F.approx_count_distinct(F.when(~is_bigram & (F.col("t") != ""), F.col("t")), rsd).cast("double").alias("words_est"),
+        F.approx_count_distinct(F.when(is_bigram, F.col("t")), rsd).cast("double").alias("bigrams_est"),
     )
 
 
