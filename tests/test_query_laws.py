@@ -65,3 +65,43 @@ def test_r2_of_naive_bayes_matches_definition(spark, small):
     sse = sum((r["label"] - r["prediction"]) ** 2 for r in pairs)
     got = abuse.r2_score_of_naive_bayes(spark, small).first()["r2"]
     assert got == pytest.approx(1 - sse / sst)
+
+
+def test_naive_bayes_predictions_follow_the_closed_form(spark, small):
+    """Recompute NB by hand from the fitted chain's feature rows and compare predictions."""
+    import math
+
+    from chirpml.operators.features import fit_feature_chain, long_features
+
+    train = abuse.training_rows(spark, small)
+    chain = fit_feature_chain(train)
+    labelled = train.select("id", "label", "tweet").withColumn("row", F.monotonically_increasing_id()).persist()
+    rows = long_features(chain.transform(labelled), ["row", "label"], chain).collect()
+    size = rows[0]["size"]
+    per_row: dict = {}
+    for r in rows:
+        per_row.setdefault((r["row"], r["label"]), {})[r["feature"]] = r["value"]
+    all_rows = {(r["row"], r["label"]) for r in labelled.select("row", "label").collect()}
+    labels = [0.0, 1.0]
+    n = {c: sum(1 for _, lab in all_rows if lab == c) for c in labels}
+    x = {c: {} for c in labels}
+    for (_, lab), feats in per_row.items():
+        for f, v in feats.items():
+            x[lab][f] = x[lab].get(f, 0.0) + v
+    total = {c: sum(x[c].values()) for c in labels}
+    prior = {c: math.log((n[c] + 1) / (len(all_rows) + len(labels))) for c in labels}
+
+    def predict(feats):
+        scores = [
+            prior[c] + sum(v * math.log((x[c].get(f, 0.0) + 1) / (total[c] + size)) for f, v in feats.items())
+            for c in labels
+        ]
+        return labels[max(range(len(labels)), key=lambda i: (scores[i], -i))]
+
+    expected = {}
+    ids = dict(labelled.select("row", "id").collect())
+    for key in all_rows:
+        expected[ids[key[0]]] = predict(per_row.get(key, {}))
+    got = {r["id"]: r["prediction"] for r in abuse.naive_bayes(spark, small).collect()}
+    assert got == expected
+    labelled.unpersist()
