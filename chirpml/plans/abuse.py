@@ -33,6 +33,7 @@ from chirpml.operators.models import (
 from chirpml.operators.vocabulary import DEFAULT_VOCAB_SIZE, RankedVocabulary, ranked_vocabulary
 from chirpml.plans import sql_text as q
 from chirpml.plans.training import (
+    BINARY_LABELS,
     ModelSet,
     id_divisible_by_5,
     load_models,
@@ -44,7 +45,6 @@ from chirpml.session import new_work_folder, table
 from chirpml.sources.csv import read_multiline_csv, write_csv
 from chirpml.sources.schemas import UNLABELLED
 
-BINARY_LABELS = [0.0, 1.0]
 SETTINGS = FeatureSettings()
 
 

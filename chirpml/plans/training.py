@@ -23,6 +23,12 @@ from chirpml.operators.models import fit_classifier, index_labels, label_values,
 
 CLASSIFIERS = {"nb": naive_bayes, "lr": logistic_regression}
 
+# Class values of each sheet: sentiment (negative, neutral, positive), annotator
+# votes (hate speech, offensive, neither) and abuse (not abusive, abusive).
+SENTIMENT_LABELS = [0.0, 2.0, 4.0]
+VOTE_LABELS = [0.0, 1.0, 2.0]
+BINARY_LABELS = [0.0, 1.0]
+
 
 def id_divisible_by_5(id_col: str = "id") -> Column:
     """True when the id, read as an integer, is divisible by 5 (held-out rows)."""
