@@ -31,6 +31,7 @@ from chirpml.operators.models import (
     predicted_probability,
 )
 from chirpml.operators.vocabulary import DEFAULT_VOCAB_SIZE, RankedVocabulary, ranked_vocabulary
+from chirpml.plans import sql_features as f
 from chirpml.plans import sql_text as q
 from chirpml.plans.training import (
     BINARY_LABELS,
@@ -380,3 +381,60 @@ def label_join(spark: SparkSession, folder: str) -> DataFrame:
     models = _full_models(spark, folder, "nb")
     predictions = models.score(hate_test(spark, folder), "nb")
     return join_answers(table(spark, folder, "hate_truth"), predictions).select("id", "label", "prediction")
+
+# Hashed TF-IDF and Naive Bayes steps, stated with the helpers of sql_features.
+_ALL = f.rows_of("hate_train")
+_LABELLED = f.rows_of("hate_train", "label IN (0, 1)")
+_TRAIN = f.rows_of("hate_train", f"label IN (0, 1) AND NOT {f.HELD_OUT}")
+_TEST_SHEET = f.rows_of("hate_test", label="CAST(NULL AS DOUBLE)")
+
+HASHED_TF_SQL = f"""
+WITH {f.feature_ctes(_ALL, _ALL)},
+one_row AS (SELECT id, min(rid) AS rid FROM score GROUP BY id)
+SELECT o.id, b.bucket, count(*)::DOUBLE AS tf
+FROM score_tok t JOIN one_row o ON o.rid = t.rid JOIN buckets b USING (w) GROUP BY o.id, b.bucket
+"""
+IDF_WEIGHTS_SQL = f"WITH {f.feature_ctes(_ALL, _ALL)} SELECT bucket, doc_freq, idf FROM idf"
+TF_IDF_SQL = f"""
+WITH {f.feature_ctes(_ALL, _ALL)},
+one_row AS (SELECT id, min(rid) AS rid FROM score GROUP BY id)
+SELECT o.id, b.bucket, count(*) * min(i.idf) AS tfidf
+FROM score_tok t JOIN one_row o ON o.rid = t.rid JOIN buckets b USING (w) JOIN idf i ON i.bucket = b.bucket
+GROUP BY o.id, b.bucket
+"""
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {f.feature_ctes(_ALL, _ALL)},
+one_row AS (SELECT id, min(rid) AS rid FROM score GROUP BY id)
+SELECT o.id, x.feature, x.value, (SELECT d FROM dims)::INTEGER AS size
+FROM score_features x JOIN one_row o ON o.rid = x.rid
+"""
+NAIVE_BAYES_SQL = f"""
+WITH {f.feature_ctes(_TRAIN, _TRAIN)}, {f.naive_bayes_ctes(BINARY_LABELS)}
+SELECT DISTINCT s.id, s.label, p.prediction FROM score s JOIN predicted p USING (rid)
+"""
+NAIVE_BAYES_PARAMETERS_SQL = f"""
+WITH {f.feature_ctes(_TRAIN, _TRAIN)}, {f.naive_bayes_ctes(BINARY_LABELS)},
+names AS (SELECT 'bigram:' || g AS feature FROM vocab UNION ALL SELECT 'bucket:' || range FROM range(20))
+SELECT label, 'prior' AS term, lp AS log_prob FROM prior
+UNION ALL
+SELECT c.label, n.feature, ln((coalesce(x.x, 0) + 1.0) / (c.total + (SELECT d FROM dims)))
+FROM x_c c CROSS JOIN names n LEFT JOIN x_cf x ON x.label = c.label AND x.feature = n.feature
+"""
+R2_SCORE_SQL = f"""
+WITH pairs AS ({NAIVE_BAYES_SQL})
+SELECT CASE WHEN sum((label - (SELECT avg(label) FROM pairs)) ^ 2) = 0 THEN NULL
+            ELSE 1 - sum((label - prediction) ^ 2) / sum((label - (SELECT avg(label) FROM pairs)) ^ 2) END AS r2
+FROM pairs
+"""
+BATCH_SCORE_SQL = f"""
+WITH {f.feature_ctes(_LABELLED, _TEST_SHEET)}, {f.naive_bayes_ctes(BINARY_LABELS)}
+SELECT s.id, p.prediction FROM score s JOIN predicted p USING (rid)
+"""
+REPORT_AGAINST_ANSWERS_SQL = f"""
+WITH scored AS ({BATCH_SCORE_SQL}),
+joined AS (SELECT a.label, s.prediction FROM hate_truth a JOIN scored s ON s.id = a.id),
+cells AS (SELECT label, prediction, count(*) AS count FROM joined GROUP BY label, prediction)
+SELECT label, prediction, count,
+       (SELECT sum(count) FILTER (WHERE label = prediction) FROM cells) / (SELECT sum(count) FROM cells) AS accuracy
+FROM cells
+"""

@@ -82,6 +82,16 @@ def test_class_names(spark):
         ("abuse", "bigram_vocabulary"),
         ("abuse", "bigram_counts"),
         ("abuse", "nb_holdout_confusion"),
+        ("abuse", "hashed_tf"),
+        ("abuse", "idf_weights"),
+        ("abuse", "tf_idf"),
+        ("abuse", "assemble_features"),
+        ("abuse", "naive_bayes"),
+        ("abuse", "naive_bayes_parameters"),
+        ("abuse", "batch_score"),
+        ("abuse", "report_against_answers"),
+        ("abuse", "r2_score"),
+        ("live", "language_filter"),
         ("live", "stream_ingest"),
     ],
 )
@@ -89,7 +99,9 @@ def test_queries_match_sql(spark, small, module, name):
     import importlib
 
     mod = importlib.import_module(f"chirpml.plans.{module}")
-    fn = getattr(mod, "preview_test_sheet" if name == "preview" else name)
+    fn = {"preview": getattr(mod, "preview_test_sheet", None), "r2_score": getattr(mod, "r2_score_of_naive_bayes", None)}.get(
+        name
+    ) or getattr(mod, name)
     got = fn(spark, small).collect()
     expected = duckdb_over(small).execute(getattr(mod, name.upper() + "_SQL")).fetchall()
     assert normalised(got) == normalised(expected)
