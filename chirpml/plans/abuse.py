@@ -438,3 +438,14 @@ SELECT label, prediction, count,
        (SELECT sum(count) FILTER (WHERE label = prediction) FROM cells) / (SELECT sum(count) FROM cells) AS accuracy
 FROM cells
 """
+FEATURE_CHAIN_SQL = f"""
+WITH {f.feature_ctes(_TRAIN, _ALL)},
+one_row AS (SELECT id, min(rid) AS rid FROM score GROUP BY id)
+SELECT o.id, CASE WHEN {f.HELD_OUT} THEN 'test' ELSE 'train' END AS split, x.feature, x.value,
+       (SELECT d FROM dims)::INTEGER AS size
+FROM score_features x JOIN one_row o ON o.rid = x.rid
+"""
+LABEL_JOIN_SQL = f"""
+WITH scored AS ({BATCH_SCORE_SQL})
+SELECT a.id, a.label, s.prediction FROM hate_truth a JOIN scored s ON s.id = a.id
+"""

@@ -148,12 +148,17 @@ FROM pairs, range(1, len(string_split(cleaned, ' ')) + 1) AS r(i) WHERE cleaned
 UNION ALL
 SELECT id, cleaned, 0, 0, NULL FROM pairs WHERE cleaned = ''
 """
-LEMMATIZE_SQL = f"""
-WITH pairs AS (SELECT DISTINCT id, {q.clean('tweet')} AS cleaned FROM sentiment_posts),
-lemmas AS (
+_LEMMA_MAP = """
   SELECT form, arg_min(lemma, [CASE pos WHEN 'VERB' THEN 1 WHEN 'NOUN' THEN 2 WHEN 'ADJ' THEN 3
                                          WHEN 'ADV' THEN 4 ELSE 5 END::VARCHAR, lemma]) AS lemma
-  FROM lemma_forms GROUP BY form),
+  FROM lemma_forms GROUP BY form"""
+
+
+def _lemmatized(pairs: str) -> str:
+    """SELECT of ``id, cleaned, lemmas`` for a SELECT of distinct ``id, cleaned`` pairs."""
+    return f"""
+WITH pairs AS ({pairs}),
+lemmas AS ({_LEMMA_MAP}),
 tokens AS (
   SELECT id, cleaned, i, string_split(cleaned, ' ')[i] AS token
   FROM pairs, range(1, len(string_split(cleaned, ' ')) + 1) AS r(i) WHERE cleaned <> '')
@@ -163,3 +168,10 @@ FROM pairs p LEFT JOIN (
   FROM tokens t LEFT JOIN lemmas x ON x.form = t.token GROUP BY id, cleaned) l
 ON p.id = l.id AND p.cleaned = l.cleaned
 """
+
+
+LEMMATIZE_SQL = _lemmatized(f"SELECT DISTINCT id, {q.clean('tweet')} AS cleaned FROM sentiment_posts")
+CLEANER_STAGE_SQL = f"""
+WITH cleaned AS ({_lemmatized(f"SELECT DISTINCT id, {q.clean('tweet')} AS cleaned FROM hate_test")})
+SELECT h.id, h.tweet, c.lemmas AS body_clean FROM hate_test h JOIN cleaned c ON c.id = h.id
+"""

@@ -45,13 +45,20 @@ def upsert_latest_predictions(spark: SparkSession, folder: str, batches: int = 4
 # --- the same queries in DuckDB SQL, over the tables as views ----------------------
 
 _OBJECT = "json_valid(v) AND json_type(v) = 'OBJECT'"
-READ_PREDICTION_TOPIC_SQL = f"""
-SELECT partition, "offset",
+_DECODED = f"""
+SELECT partition, "offset", timezone('UTC', timestamp) AS timestamp,
   CASE WHEN {_OBJECT} AND json_type(v, '$.tweetId') IN ('BIGINT', 'UBIGINT')
        THEN TRY_CAST(json_extract(v, '$.tweetId') AS BIGINT) END AS tweetId,
   CASE WHEN {_OBJECT} AND json_type(v, '$.prediction') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
        THEN TRY_CAST(json_extract(v, '$.prediction') AS DOUBLE) END AS prediction
-FROM (SELECT partition, "offset", decode(value) AS v FROM prediction_messages)
+FROM (SELECT partition, "offset", timestamp, decode(value) AS v FROM prediction_messages)
+"""
+READ_PREDICTION_TOPIC_SQL = f'SELECT partition, "offset", tweetId, prediction FROM ({_DECODED})'
+UPSERT_LATEST_PREDICTIONS_SQL = f"""
+SELECT tweetId,
+       arg_max(prediction, [epoch_us(timestamp), partition, "offset"]) AS prediction,
+       arg_max(timestamp, [epoch_us(timestamp), partition, "offset"]) AS published_at
+FROM ({_DECODED}) WHERE tweetId IS NOT NULL AND prediction IS NOT NULL GROUP BY tweetId
 """
 ENCODE_MESSAGES_SQL = f"""
 SELECT partition, "offset", CAST(tweetId AS VARCHAR) AS key,

@@ -91,6 +91,9 @@ def test_class_names(spark):
         ("abuse", "batch_score"),
         ("abuse", "report_against_answers"),
         ("abuse", "r2_score"),
+        ("abuse", "feature_chain"),
+        ("abuse", "label_join"),
+        ("topic", "upsert_latest_predictions"),
         ("live", "language_filter"),
         ("live", "stream_ingest"),
     ],

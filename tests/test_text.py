@@ -84,6 +84,7 @@ def test_cleaning_is_idempotent_and_ascii(spark, values):
         "squeeze_repeats",
         "sentence_tokens",
         "lemmatize",
+        "cleaner_stage",
     ],
 )
 def test_text_queries_match_sql(spark, small, name):
