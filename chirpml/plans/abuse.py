@@ -300,15 +300,13 @@ def train_balanced_abuse_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the same queries in DuckDB SQL, over the tables as views ----------------------
 
-_WORDS = q.remove_stop_words(f"string_split({q.clean('tweet')}, ' ')")
-_HELD_OUT = "coalesce(TRY_CAST(id AS DECIMAL(38,0)) % 5 = 0, false)"
 
 TOKENIZE_SQL = f"SELECT DISTINCT id, string_split({q.clean('tweet')}, ' ') AS tokens FROM hate_train"
-REMOVE_STOP_WORDS_SQL = f"SELECT DISTINCT id, {_WORDS} AS words FROM hate_train"
-BIGRAMS_SQL = f"SELECT DISTINCT id, {q.bigrams('words')} AS bigrams FROM (SELECT id, {_WORDS} AS words FROM hate_train)"
+REMOVE_STOP_WORDS_SQL = f"SELECT DISTINCT id, {f.WORDS} AS words FROM hate_train"
+BIGRAMS_SQL = f"SELECT DISTINCT id, {q.bigrams('words')} AS bigrams FROM (SELECT id, {f.WORDS} AS words FROM hate_train)"
 _ROW_BIGRAMS = f"""
 rows AS (SELECT row_number() OVER () AS rid, id, {q.bigrams('words')} AS g
-         FROM (SELECT id, {_WORDS} AS words FROM hate_train)),
+         FROM (SELECT id, {f.WORDS} AS words FROM hate_train)),
 grams AS (SELECT rid, id, unnest(g) AS bigram FROM rows),
 totals AS (SELECT bigram, count(*) AS total_count, count(DISTINCT rid) AS doc_count FROM grams GROUP BY bigram),
 ranked AS (SELECT *, row_number() OVER (ORDER BY total_count DESC, bigram) <= {DEFAULT_VOCAB_SIZE} AS in_vocabulary
@@ -324,7 +322,7 @@ GROUP BY g.id, g.bigram
 """
 NB_HOLDOUT_CONFUSION_SQL = f"""
 WITH rows AS (
-  SELECT row_number() OVER () AS rid, label, {_WORDS} AS words, {_HELD_OUT} AS held
+  SELECT row_number() OVER () AS rid, label, {f.WORDS} AS words, {f.HELD_OUT} AS held
   FROM hate_train WHERE label IN (0, 1)),
 tok AS (SELECT rid, label, held, unnest(words) AS w FROM rows),
 vocab AS (SELECT w FROM (SELECT w, count(*) AS n FROM tok WHERE NOT held GROUP BY w)
