@@ -105,3 +105,15 @@ def test_naive_bayes_predictions_follow_the_closed_form(spark, small):
     got = {r["id"]: r["prediction"] for r in abuse.naive_bayes(spark, small).collect()}
     assert got == expected
     labelled.unpersist()
+
+
+def test_reloaded_lr_beats_the_majority_answer_on_the_test_sheet(spark, data_root):
+    """Held-out check for a model whose exact output is open (sf0.01 for enough answers)."""
+    import os
+
+    folder = os.path.join(data_root, "sf0.01")
+    report = abuse.evaluate_saved_models(spark, folder).collect()
+    total = sum(r["count"] for r in report)
+    majority = max(sum(r["count"] for r in report if r["label"] == c) for c in (0.0, 1.0)) / total
+    assert report[0]["accuracy"] >= majority
+    assert sum(r["count"] for r in report if r["label"] == 1.0 and r["prediction"] == 1.0) > 0
