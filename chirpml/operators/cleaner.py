@@ -95,7 +95,7 @@ class _CleanerWriter(DefaultParamsWriter):
         lexicon = stage.getLexiconPath()
         params = {p.name: v for p, v in stage._paramMap.items()}
         if lexicon:
-            spark.read.parquet(lexicon).select("form", "lemma", "pos").write.mode("overwrite").parquet(
+            spark.read.parquet(lexicon).select("form", "lemma", "pos").write.parquet(
                 f"{path}/lexicon"
             )
             params["lexiconPath"] = ""

@@ -7,6 +7,9 @@ groups x classes^2 rows.  A null label or prediction counts as wrong.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +103,19 @@ def per_class_summary(scored: DataFrame, labels: list[float]) -> DataFrame:
 
 
 def store_report(report: DataFrame, path: str) -> DataFrame:
-    """Replace the stored report at ``path`` with ``report`` and return the stored rows."""
-    report.write.mode("overwrite").parquet(path)
-    return report.sparkSession.read.parquet(path)
+    """Store ``report`` as the current report at ``path`` and return the stored rows.
+
+    Each report is appended as a new ``run=`` partition named by the time it
+    was written, so nothing is deleted; :func:`latest_report` reads the
+    newest run, which replaces the previous one for every reader.
+    """
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    report.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(path)
+    return report.sparkSession.read.parquet(f"{path}/run={run}")
+
+
+def latest_report(spark, path: str) -> DataFrame:
+    """The newest report stored at ``path``."""
+    runs = spark.read.parquet(path)
+    newest = runs.agg(F.max("run")).first()[0]
+    return runs.where(F.col("run") == newest).drop("run")

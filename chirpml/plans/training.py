@@ -59,6 +59,7 @@ class ModelSet:
 
 
 def model_paths(folder: str) -> dict[str, str]:
+    """Where a model set lives; the folder must not exist yet (nothing is overwritten)."""
     return {"features": f"{folder}/features", "nb": f"{folder}/nb", "lr": f"{folder}/lr"}
 
 
@@ -72,7 +73,7 @@ def train_models(
     """Fit the feature chain and the classifiers on ``train``; save them to ``folder``."""
     paths = model_paths(folder)
     chain = fit_feature_chain(train, settings)
-    chain.write().overwrite().save(paths["features"])
+    chain.write().save(paths["features"])
     labels = labels if labels is not None else label_values(train)
     vectors = index_labels(chain.transform(train), labels).select("label", "label_index", FEATURES)
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
@@ -89,7 +90,7 @@ def fit_and_save(vectors: DataFrame, paths: dict[str, str], kinds: tuple[str, ..
     fitted = {}
     for kind in kinds:
         model = fit_classifier(vectors, CLASSIFIERS[kind](), labels=labels)
-        model.write().overwrite().save(paths[kind])
+        model.write().save(paths[kind])
         fitted[kind] = model
     return fitted
 

@@ -5,13 +5,16 @@ keeps, per ``tweetId``, the record that is latest by (publish time,
 partition, offset).  The choice is a ``max`` over a struct, so the merge is a
 single partial aggregation, associative and idempotent: replaying a batch,
 or merging batches in a different grouping, gives the same table.  Every
-merge writes a new version folder and then appends its number to a small
-log, so a reader never sees a half-written version and a restarted job
-continues from the last complete one.
+merge writes a new, uniquely named version folder and then appends its
+number and folder to a small log, so a reader never sees a half-written
+version, a restarted job continues from the last complete one, and nothing
+is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +36,24 @@ class LatestPredictions:
 
     def version(self) -> int:
         """Number of the last complete version (0 for an empty table)."""
+        return self._head()[0]
+
+    def _head(self) -> tuple[int, str | None]:
         try:
-            row = self.spark.read.parquet(self._log()).agg(F.max("version")).first()
+            log = self.spark.read.parquet(self._log())
         except AnalysisException:
-            return 0
-        return int(row[0] or 0)
+            return 0, None
+        row = log.orderBy(F.desc("version")).select("version", "path").first()
+        return (0, None) if row is None else (int(row["version"]), row["path"])
 
     def read(self) -> DataFrame:
         """The current table: tweetId, prediction, published_at, partition, offset."""
-        v = self.version()
+        v, path = self._head()
         if v == 0:
             return self.spark.createDataFrame(
                 [], "tweetId bigint, prediction double, published_at timestamp, partition int, offset bigint"
             )
-        return self.spark.read.parquet(f"{self.folder}/v{v}")
+        return self.spark.read.parquet(path)
 
     @staticmethod
     def candidates(records: DataFrame) -> DataFrame:
@@ -73,8 +80,9 @@ class LatestPredictions:
         current = self.version()
         merged = self.latest(self.read().unionByName(self.candidates(records)))
         nxt = current + 1
-        merged.write.mode("overwrite").parquet(f"{self.folder}/v{nxt}")
-        self.spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(self._log())
+        path = f"{self.folder}/v{nxt}-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(path)
+        self.spark.createDataFrame([(nxt, path)], "version int, path string").write.mode("append").parquet(self._log())
         return nxt
 
     def foreach_batch(self):

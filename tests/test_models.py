@@ -133,3 +133,13 @@ def test_reloaded_scoring_equals_fresh_scoring(spark, small, tmp_folder):
     assert sorted(a) == sorted(b) and len(a) == test.count()
     assert isinstance(reloaded.features, PipelineModel)
     assert reloaded.score(test, "nb").where(F.col("prediction").isNull()).count() == 0
+
+
+def test_reports_are_appended_and_the_newest_wins(spark, tmp_folder):
+    from chirpml.operators.metrics import latest_report, store_report
+
+    first = spark.createDataFrame([(0.0, 0.0, 3)], "label double, prediction double, count long")
+    second = spark.createDataFrame([(1.0, 1.0, 5)], "label double, prediction double, count long")
+    assert [tuple(r) for r in store_report(first, f"{tmp_folder}/r").collect()] == [(0.0, 0.0, 3)]
+    store_report(second, f"{tmp_folder}/r")
+    assert [tuple(r) for r in latest_report(spark, f"{tmp_folder}/r").collect()] == [(1.0, 1.0, 5)]

@@ -86,7 +86,7 @@ def test_stream_scoring_equals_batch_and_resumes_exactly_once(spark, feed_and_mo
     while first.lastProgress is None:
         first.awaitTermination(0.2)
     first.stop()
-    # The restart resumes from the checkpoint; replayed batches overwrite their own folders.
+    # The restart resumes from the checkpoint; the file sink records each batch once.
     live.run_to_end(live.write_predictions(scored(), out, checkpoint, trigger={"availableNow": True}))
     live.run_to_end(live.write_predictions(scored(), out, checkpoint, trigger={"availableNow": True}))
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("id", "tweet", "prediction").collect())
@@ -110,6 +110,6 @@ def test_class_totals_sum_to_kept_rows(spark, feed_and_models, tmp_folder):
     scored = live.score(live.english_posts(live.read_feed(spark, f"{feed_dir}/*", files_per_batch=1)), models, "lr")
     live.run_to_end(live.write_class_totals(scored, f"{tmp_folder}/totals", f"{tmp_folder}/cp",
                                             trigger={"availableNow": True}))
-    totals = {r["class_name"]: r["posts"] for r in spark.read.parquet(f"{tmp_folder}/totals").collect()}
+    totals = {r["class_name"]: r["posts"] for r in live.latest_totals(spark, f"{tmp_folder}/totals").collect()}
     assert sum(totals.values()) == 12
     assert set(totals) <= {"negative", "positive"}
