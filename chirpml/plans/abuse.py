@@ -54,8 +54,12 @@ def hate_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct ``hate_train`` id (equal ids are copies)."""
-    return hate_train(spark, folder).dropDuplicates(["id"])
+    """One row per distinct ``hate_train`` id.
+
+    Rows with equal ids are exact copies, so whole-row ``distinct`` gives one
+    row per id; it runs as a hash aggregation with map-side combining.
+    """
+    return hate_train(spark, folder).distinct()
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +177,7 @@ def _train_split_models(spark: SparkSession, folder: str, kinds: tuple[str, ...]
 
 def _scored_train_posts(spark: SparkSession, folder: str, kind: str) -> tuple[ModelSet, DataFrame]:
     models = load_models(_train_split_models(spark, folder, (kind,)).folder, (kind,))
-    train_posts = training_rows(spark, folder).dropDuplicates(["id"])
+    train_posts = training_rows(spark, folder).distinct()
     return models, models.score(train_posts, kind)
 
 
