@@ -50,6 +50,8 @@ class FeatureSettings:
     lexicon_path: str = ""
     use_ngrams: bool = True
     use_tfidf: bool = True
+    min_doc_freq: int = 1
+    stop_words: tuple[str, ...] | None = None
 
 
 def text_stages(s: FeatureSettings) -> list[Transformer]:
@@ -57,7 +59,8 @@ def text_stages(s: FeatureSettings) -> list[Transformer]:
     return [
         TextCleaner(inputCol=s.text_col, outputCol=CLEANED, minWordLength=s.min_word_len, lexiconPath=s.lexicon_path),
         Tokenizer(inputCol=CLEANED, outputCol=WORDS),
-        StopWordsRemover(inputCol=WORDS, outputCol=FILTERED, caseSensitive=False),
+        StopWordsRemover(inputCol=WORDS, outputCol=FILTERED, caseSensitive=False,
+                         **({"stopWords": list(s.stop_words)} if s.stop_words is not None else {})),
     ]
 
 
@@ -69,7 +72,9 @@ def fit_feature_chain(train: DataFrame, s: FeatureSettings = FeatureSettings())
         assembled = []
         if s.use_ngrams:
             ngram = NGram(n=s.ngram, inputCol=FILTERED, outputCol=NGRAMS)
-            vocab = RankedVocabulary(inputCol=NGRAMS, outputCol=NGRAM_COUNTS, vocabSize=s.vocab_size).fit(
+            vocab = RankedVocabulary(
+                inputCol=NGRAMS, outputCol=NGRAM_COUNTS, vocabSize=s.vocab_size, minDocFreq=s.min_doc_freq
+            ).fit(
                 ngram.transform(tokens)
             )
             stages += [ngram, vocab]
@@ -89,7 +94,9 @@ def fit_word_counts(train: DataFrame, s: FeatureSettings = FeatureSettings()) ->
     """Unigram counts over the top ``vocab_size`` filtered words (no TF-IDF)."""
     stages: list[Transformer] = text_stages(s)
     tokens = PipelineModel(stages).transform(train).select(FILTERED)
-    vocab = RankedVocabulary(inputCol=FILTERED, outputCol=FEATURES, vocabSize=s.vocab_size).fit(tokens)
+    vocab = RankedVocabulary(
+        inputCol=FILTERED, outputCol=FEATURES, vocabSize=s.vocab_size, minDocFreq=s.min_doc_freq
+    ).fit(tokens)
     return PipelineModel(stages + [vocab])
 
 

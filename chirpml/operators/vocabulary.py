@@ -135,16 +135,20 @@ class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):
     """Learn the ``vocabSize`` most frequent terms, ties by term; count them per row."""
 
     vocabSize = Param(Params._dummy(), "vocabSize", "maximum vocabulary size", typeConverter=TypeConverters.toInt)
+    minDocFreq = Param(
+        Params._dummy(), "minDocFreq", "rows a term must occur in to be kept", typeConverter=TypeConverters.toInt
+    )
 
     def __init__(self, inputCol: str = "nGrams", outputCol: str = "ngramFeatureVector",
-                 vocabSize: int = DEFAULT_VOCAB_SIZE) -> None:
+                 vocabSize: int = DEFAULT_VOCAB_SIZE, minDocFreq: int = 1) -> None:
         super().__init__()
-        self._setDefault(vocabSize=DEFAULT_VOCAB_SIZE)
-        self._set(inputCol=inputCol, outputCol=outputCol, vocabSize=vocabSize)
+        self._setDefault(vocabSize=DEFAULT_VOCAB_SIZE, minDocFreq=1)
+        self._set(inputCol=inputCol, outputCol=outputCol, vocabSize=vocabSize, minDocFreq=minDocFreq)
 
     def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
         k = self.getOrDefault(self.vocabSize)
-        totals = term_totals(dataset, self.getInputCol()).persist()
+        totals = term_totals(dataset, self.getInputCol())
+        totals = totals.where(F.col("doc_count") >= self.getOrDefault(self.minDocFreq)).persist()
         try:
             chosen = top_terms(totals, k).select(F.array("term").alias("__term"))
             # Each chosen term occurs once, so CountVectorizer keeps exactly these terms.

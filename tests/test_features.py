@@ -155,3 +155,12 @@ def test_vector_entries_sparse_dense_and_empty(spark):
     assert got == [(1, 1, 2.0, 5), (1, 3, 0.1, 5), (2, 0, 1.5, 3), (2, 2, -3e-17, 3), (4, 2, 1e300, 3)]
     kept = sorted(tuple(r) for r in vector_entries(df, "v", ["id"], keep_zeros=True).collect())
     assert (2, 1, 0.0, 3) in kept and (4, 0, 0.0, 3) in kept and not [r for r in kept if r[0] == 3]
+
+
+def test_vocabulary_min_doc_freq_and_custom_stop_words(spark):
+    df = spark.createDataFrame([(["a", "a", "b"],), (["a", "c"],), (["c"],)], "t array<string>")
+    model = RankedVocabulary(inputCol="t", outputCol="v", vocabSize=10, minDocFreq=2).fit(df)
+    assert sorted(model.vocabulary) == ["a", "c"]
+    posts = spark.createDataFrame([("1", "the cat is not here")], "id string, tweet string")
+    kept = PipelineModel(feat.text_stages(FeatureSettings(stop_words=("cat",)))).transform(posts).first()
+    assert kept[feat.FILTERED] == ["the", "is", "not", "here"]
