@@ -30,14 +30,15 @@ def confusion_matrix(scored: DataFrame, by: list[str] | None = None, label_col:
 
 def with_accuracy(confusion: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Add ``accuracy``: per ``by`` group, the diagonal share of the confusion counts."""
-    by = by or []
+    # Without groups, every cell belongs to the one group keyed by a constant.
+    keys = by or ["__all"]
+    cells = confusion if by else confusion.withColumn("__all", F.lit(0))
     hit = F.coalesce(F.col("label") == F.col("prediction"), F.lit(False))
-    totals = confusion.groupBy(*by).agg(
+    totals = cells.groupBy(*keys).agg(
         (F.sum(F.when(hit, F.col("count")).otherwise(0)) / F.sum("count")).alias("accuracy")
     )
-    if by:
-        return confusion.join(F.broadcast(totals), by)
-    return confusion.crossJoin(F.broadcast(totals))
+    # One row per group: the confusion table is at most groups x classes^2 rows.
+    return cells.join(F.broadcast(totals), keys).drop("__all")
 
 
 def accuracy_report(scored: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -76,10 +77,9 @@ def per_class_summary(scored: DataFrame, labels: list[float]) -> DataFrame:
     An empty share is 0, and so is the F-measure when precision and recall
     are both 0.
     """
-    spark = scored.sparkSession
     confusion = confusion_matrix(scored)
-    classes = spark.createDataFrame([(float(v),) for v in labels], "c double")
-    cells = F.broadcast(classes).crossJoin(confusion)
+    # Each confusion cell is looked at once per class value.
+    cells = confusion.withColumn("c", F.explode(F.array(*[F.lit(float(v)) for v in labels])))
     stats = cells.groupBy("c").agg(
         F.sum(F.when((F.col("prediction") == F.col("c")) & (F.col("label") == F.col("c")), F.col("count")).otherwise(0)).alias("tp"),
         F.sum(F.when(F.col("prediction") == F.col("c"), F.col("count")).otherwise(0)).alias("pred_c"),
