@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from chirpml.functions.vectors import vector_entries
 from chirpml.operators.cleaner import TextCleaner
 from chirpml.operators.vocabulary import DEFAULT_VOCAB_SIZE, RankedVocabulary
+from chirpml.session import broadcast_if_small
 
 CLEANED, WORDS, FILTERED, HASHED, TFIDF = "cleanedTweet", "words", "filteredWords", "tempFeatures", "tfidf"
 NGRAMS, NGRAM_COUNTS, FEATURES = "nGrams", "ngramFeatureVector", "features"
@@ -131,4 +132,4 @@ def long_features(df: DataFrame, keep: list[str], chain: PipelineModel, vector_c
     names = feature_names(chain)
     name_df = spark.createDataFrame(list(enumerate(names)), "index int, feature string")
     entries = vector_entries(df, vector_col, keep)
-    return entries.join(F.broadcast(name_df), "index").select(*keep, "feature", "value", "size")
+    return entries.join(broadcast_if_small(name_df), "index").select(*keep, "feature", "value", "size")

@@ -42,7 +42,7 @@ from chirpml.plans.training import (
     train_models,
     with_valid_labels,
 )
-from chirpml.session import new_work_folder, table
+from chirpml.session import broadcast_if_small, new_work_folder, table
 from chirpml.sources.csv import read_multiline_csv, write_csv
 from chirpml.sources.schemas import UNLABELLED
 
@@ -147,7 +147,7 @@ def bigram_counts(spark: SparkSession, folder: str, vocab_size: int = DEFAULT_VO
     names = spark.createDataFrame(list(enumerate(vocab.vocabulary)), "index int, bigram string")
     return (
         vector_entries(counted, feat.NGRAM_COUNTS, ["id"])
-        .join(F.broadcast(names), "index")
+        .join(broadcast_if_small(names), "index")
         .select("id", "bigram", F.col("value").alias("count"))
     )
 
