@@ -11,6 +11,7 @@ both classifiers read; logistic regression makes up to 100 passes over it.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -58,6 +59,22 @@ class ModelSet:
         return self.classifiers[kind].transform(self.features.transform(df))
 
 
+# Logistic regression returns one dense classes x features gradient per
+# partition and pass; a partition should hold enough rows that this fixed
+# cost stays small next to its share of the work.
+FIT_ROWS_PER_PARTITION = 500_000
+
+
+def fit_partitions(df: DataFrame) -> DataFrame:
+    """``df`` (already cached) merged down to one partition per ``FIT_ROWS_PER_PARTITION`` rows.
+
+    Merging is narrow (no shuffle) and reads the cache; inputs that are large
+    enough keep their partitions.
+    """
+    want = max(1, math.ceil(df.count() / FIT_ROWS_PER_PARTITION))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def model_paths(folder: str) -> dict[str, str]:
     """Where a model set lives; the folder must not exist yet (nothing is overwritten)."""
     return {"features": f"{folder}/features", "nb": f"{folder}/nb", "lr": f"{folder}/lr"}
@@ -78,7 +95,7 @@ def train_models(
     vectors = index_labels(chain.transform(train), labels).select("label", "label_index", FEATURES)
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = fit_and_save(vectors, paths, kinds, labels)
+        fitted = fit_and_save(fit_partitions(vectors), paths, kinds, labels)
     finally:
         vectors.unpersist()
     return ModelSet(folder, chain, fitted)
