@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as the session names it.
 
     ``spark.checkpoint.dir`` is read first, then the context's checkpoint
-    directory.  Jobs write models, reports and lineage cuts below it.
+    directory.  Jobs write models, reports and lineage cuts below it.  Only a
+    local-mode session without either gets a fresh temporary folder; on a
+    cluster the setting is required.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir to a location all executors can reach"
