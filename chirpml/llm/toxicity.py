@@ -23,6 +23,9 @@ MOST_LABELLED = 20_000
 
 FOLDS = 3
 
+#: From this probability on, a category applies. The penalty on weights keeps probabilities low where few words tell.
+LEAST_PROBABILITY = 0.4
+
 #: Words that the models see, those that tell most about any category, and in how many labelled texts each must be.
 VOCABULARY = 500
 LEAST_TEXTS = 5
@@ -128,5 +131,5 @@ def score(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text_column:
             rows = with_probability(rows, chain.models[k], chain.categories[:k], category)
         else:
             rows = rows.withColumn(f"_p_{category}", F.lit(0.0))
-    flags = [(F.col(f"_p_{c}") >= 0.5).alias(c) for c in chain.categories]
+    flags = [(F.col(f"_p_{c}") >= LEAST_PROBABILITY).alias(c) for c in chain.categories]
     return rows.select("doc_id", *flags, *(F.col(f"_p_{c}").alias(f"{c}_probability") for c in chain.categories))
