@@ -5,18 +5,18 @@
 2. Signatures are posted under their first coordinates.  Two documents that are
    similar enough miss each other in all of these only with probability
    (1 - similarity) ** POSTED.  Lists with the same members are read once.
-3. Within a list, signatures are merged by counting equal coordinates; pairs below
-   the match threshold are skipped, and so are pairs already connected.  The rest
-   are confirmed on the full shingle sets.  Long lists are compared in blocks, each
-   pair of blocks in its own task.  Only links that connect something are returned,
-   fewer than the members of a block, never all pairs.
+3. Within a list, signatures are merged by counting equal coordinates, and members
+   without a partner above the match threshold are skipped.  What is left is
+   confirmed on the full shingle sets, except for pairs already connected.  Long
+   lists are compared in blocks, each pair of blocks in its own group.  Only links
+   that connect something are returned, fewer than a block has members, never all pairs.
 4. Links are resolved to components by distributed label propagation.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +36,12 @@ from chirpml.llm.common import (
     word_ranges,
 )
 
-#: Coordinates of a signature, how many of them are posted, and the equal ones a
-#: pair needs before its sets are compared. At a similarity of 0.8 a pair has 26
-#: equal coordinates on average and fewer than 12 with a probability below 1e-7.
+#: Coordinates of a signature, and how many of them are posted.
 COORDINATES = 32
 POSTED = 8
-LEAST_MATCHES = 12
+
+#: Accepted probability that a pair just similar enough has fewer equal coordinates than are asked for.
+MISSED = 1e-6
 
 #: Members of a posting list that one task compares with one another.
 BLOCK = 2048
@@ -83,30 +83,53 @@ def signatures(docs: DataFrame, size: int, id_column: str, text_column: str) ->
     return flat_map(docs.select(document_key(id_column), text_column), fields, sign)
 
 
-def posting_lists(sets: DataFrame) -> DataFrame:
-    """(list, doc, members) for each list of at least two documents; lists with equal members occur once."""
-    posted = flat_map(
-        sets.select("doc", "signature"),
-        {"list": "long", "doc": "long"},
-        lambda doc, signed: [
-            (int(key), doc)
-            for key in mixed(
-                np.frombuffer(signed, np.uint32)[:POSTED] + (np.arange(1, POSTED + 1, dtype=np.uint64) << np.uint64(32))
-            ).view(np.int64)
-        ],
-    )
-    posted = posted.distinct()
-    lists = (
-        posted.groupBy("list")
-        .agg(F.count("*").alias("members"), F.expr("bit_xor(xxhash64(doc))").alias("who"), F.min("doc").alias("first"))
-        .where("members > 1")
-        .groupBy("members", "who", "first")
-        .agg(F.min("list").alias("list"))
+def least_matches(percent: int) -> int:
+    """Equal coordinates that a pair of this similarity has, but for a probability of ``MISSED``."""
+    differ, tail = 1 - percent / 100, 0.0
+    for n in range(COORDINATES, 0, -1):
+        tail += math.comb(COORDINATES, n) * differ**n * (1 - differ) ** (COORDINATES - n)
+        if tail > MISSED:
+            return COORDINATES - n
+    return COORDINATES
+
+
+def postings(sets: DataFrame) -> DataFrame:
+    """(list, doc) for each of the posted coordinates; a list stands for one value of one coordinate."""
+    numbers = np.arange(1, POSTED + 1, dtype=np.uint64) << np.uint64(32)
+
+    def post(doc: int, signed: bytes) -> list[tuple]:
+        keys = mixed(np.frombuffer(signed, np.uint32)[:POSTED] + numbers)
+        return [(key, doc) for key in keys.view(np.int64).tolist()]
+
+    return flat_map(sets.select("doc", "signature"), {"list": "long", "doc": "long"}, post).distinct()
+
+
+def shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """Of groups (by ``keys``) of rows (doc, side), those with several members, and of groups with equal members one.
+
+    ``members`` is their number.
+    """
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("members"), F.expr("bit_xor(xxhash64(doc, side))").alias("who"), F.min("doc").alias("first")
     )
-    return posted.join(lists.select("list", "members"), "list")
+    one = groups.where("members > 1").groupBy("members", "who", "first").agg(F.min(F.struct(*keys)).alias("key"))
+    return rows.join(one.select("members", "key.*"), [*keys])
 
 
-def connected(parts: list[tuple[int, bytes, bytes, int]], percent: int) -> list[tuple[int, int]]:
+def partners(signed: np.ndarray, sides: np.ndarray, least: int) -> np.ndarray:
+    """Whether each member has one on the other side (or any other, with one side) with enough equal coordinates."""
+    found, crossing = np.zeros(len(signed), bool), sides.min() != sides.max()
+    for i in range(len(signed) - 1):
+        alike = (signed[i + 1 :] == signed[i]).sum(axis=1) >= least
+        if crossing:
+            alike &= sides[i + 1 :] != sides[i]
+        if alike.any():
+            found[i] = True
+            found[i + 1 :] |= alike
+    return found
+
+
+def connected(parts: list[tuple[int, bytes, bytes, int]], percent: int, least: int) -> list[tuple[int, int]]:
     """Links between similar members of one list, as few as connect all that are connected.
 
     parts: (document, signature, shingle set, side).  With two sides, only pairs across them are compared.
@@ -125,7 +148,7 @@ def connected(parts: list[tuple[int, bytes, bytes, int]], percent: int) -> list[
         later = i + 1 + np.flatnonzero(fits & (group[rest] != group[i]))
         if crossing:
             later = later[sides[later] != sides[i]]
-        later = later[(signed[later] == signed[i]).sum(axis=1) >= LEAST_MATCHES]
+        later = later[(signed[later] == signed[i]).sum(axis=1) >= least]
         if not len(later):
             continue
         own = numbered[offsets[i] : offsets[i + 1]]
@@ -142,14 +165,7 @@ def connected(parts: list[tuple[int, bytes, bytes, int]], percent: int) -> list[
 
 def links(docs: DataFrame, sets: DataFrame, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """Confirmed links (a, b) that connect every two similar documents of ``sets``."""
-    lists = posting_lists(sets)
-    involved = lists.select("doc").distinct()
-    texts = docs.select(document_key(id_column).alias("doc"), F.col(text_column).alias("text"))
-    full = flat_map(
-        texts.join(involved, "doc", "left_semi"),
-        {"doc": "long", "shingles": "binary"},
-        lambda doc, text: [(doc, shingles(text, size).tobytes())],
-    )
+    lists = shared(postings(sets).withColumn("side", F.lit(0)), "list")
     # A list of n blocks is compared as pairs of blocks (x, y), x <= y; each member goes to the n pairs with its block.
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
@@ -160,16 +176,27 @@ def links(docs: DataFrame, sets: DataFrame, size: int, percent: int, id_column:
     members = (
         lists.select("list", "doc", block.alias("block"), F.explode(pairs).alias("pair"))
         .join(sets.select("doc", "signature"), "doc")
-        .join(full, "doc")
-        .select("list", "pair.x", "pair.y", "doc", "signature", "shingles", F.when(F.col("pair.x") == F.col("pair.y"), 0).otherwise(F.col("block")).alias("side"))
+        .select("list", "pair.x", "pair.y", "doc", F.when(F.expr("pair.x = pair.y"), 0).otherwise(F.col("block")).alias("side"), "signature")
     )
-    schema = arrow_schema(LINKS)
+    least, schema = least_matches(percent), arrow_schema(LINKS)
+
+    def skip(table: pa.Table) -> pa.Table:
+        signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(table.num_rows, -1)
+        return table.filter(pa.array(partners(signed, table.column("side").to_numpy(), least)))
 
     def compare(table: pa.Table) -> pa.Table:
         rows = sorted(zip(*(table.column(c).to_pylist() for c in ("doc", "signature", "shingles", "side"))))
-        return pa.Table.from_batches([record_batch(connected(rows, percent), schema)])
+        return pa.Table.from_batches([record_batch(connected(rows, percent, least), schema)])
 
-    return members.groupBy("list", "x", "y").applyInArrow(compare, ddl(LINKS))
+    alike = cut(members.groupBy("list", "x", "y").applyInArrow(skip, members.schema))
+    texts = docs.select(document_key(id_column).alias("doc"), F.col(text_column).alias("text"))
+    full = flat_map(
+        texts.join(alike.select("doc").distinct(), "doc", "left_semi"),
+        {"doc": "long", "shingles": "binary"},
+        lambda doc, text: [(doc, shingles(text, size).tobytes())],
+    )
+    compared = shared(alike, "list", "x", "y").join(full, "doc")
+    return compared.groupBy("list", "x", "y").applyInArrow(compare, ddl(LINKS))
 
 
 def components(edges: DataFrame) -> DataFrame:
