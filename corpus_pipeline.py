@@ -44,9 +44,9 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group, and one row of it."""
+    """Keep the first document of each near-duplicate group, and repeated rows once."""
     found = near_dup.near_duplicates(docs)
-    return without(docs.dropDuplicates(["doc_id"]), found.where(~F.col("kept")).select("doc_id"))
+    return without(docs.dropDuplicates(["doc_id", "text"]), found.where(~F.col("kept")).select("doc_id"))
 
 
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
