@@ -8,10 +8,13 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered at once in a process.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
-#: ASCII letters with a full stop or comma behind them, which need no normalizer to be split.
-PLAIN = re.compile("([A-Za-z]+)([.,]*)")
+#: Latin letters with a full stop or comma behind them: lower-casing is all that a normalizer does to them.
+PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([.,]*)")
+
+#: Control characters that str.split takes for white space and tokenizers don't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
@@ -34,11 +37,12 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(self.path)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.letters = str.maketrans({chr(c): self.seen(chr(c))[0] for c in range(0xDF, 0x130) if chr(c).isalpha()})
 
     def encode(self, text: str) -> bytes:
         if self.tokenizer is None:
             self.load()
-        words = text.split()
+        words = re.split("[\t-\r ]+", text) if SEPARATORS.search(text) else text.split()
         known = self.words
         try:
             return b"".join([known[w] for w in words])
@@ -54,8 +58,11 @@ class WordTokenizer:
     def split(self, word: str) -> list[str]:
         """The parts that the tokenizer's model sees."""
         if plain := PLAIN.fullmatch(word):
-            return [x for x in (plain[1].lower(), plain[2]) if x]
-        normal = self.tokenizer.normalizer.normalize_str(word)
+            letters = plain[1].lower()
+            return [letters if letters.isascii() else letters.translate(self.letters), *filter(None, plain.groups()[1:])]
+        return self.seen(self.tokenizer.normalizer.normalize_str(word))
+
+    def seen(self, normal: str) -> list[str]:
         return [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def part(self, part: str) -> bytes:
