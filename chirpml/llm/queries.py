@@ -20,6 +20,7 @@ from chirpml.llm import (
     near_dup,
     packing,
     quality,
+    substring_dedup,
     toxicity,
 )
 from chirpml.session import table
@@ -102,3 +103,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(toxicity.MOST_LABELLED)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return toxicity.score(docs, toxicity.fit_chain(labelled, ("toxic", "toxic_junk")))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 bytes and more that an earlier one holds."""
+    kept = substring_dedup.remove_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
