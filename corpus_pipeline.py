@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpml.llm import decontaminate, language_id, line_dedup, near_dup, packing
@@ -46,7 +46,10 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each near-duplicate group, and repeated rows once."""
     found = near_dup.near_duplicates(docs)
-    return without(docs.dropDuplicates(["doc_id", "text"]), found.where(~F.col("kept")).select("doc_id"))
+    first = without(docs, found.where(~F.col("kept")).select("doc_id"))
+    # the join has brought the rows of an id together, so this moves no texts
+    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return first.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
