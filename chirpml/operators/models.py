@@ -87,10 +87,12 @@ def fit_classifier(train: DataFrame, estimator, label_col: str = "label", labels
     """Fit ``estimator`` on ``train`` and return it with its label decoder.
 
     ``train`` must already be restricted to valid labels.  Rows count as
-    given.  The returned model adds ``rawPrediction``, ``probability``,
+    given.  Of ``labels``, only those that occur in ``train`` are indexed, as a
+    classifier numbers only the classes it has seen.  The returned model adds ``rawPrediction``, ``probability``,
     ``prediction_index`` and ``prediction`` (a label value).
     """
-    labels = labels if labels is not None else label_values(train, label_col)
+    present = label_values(train, label_col)
+    labels = present if labels is None else [v for v in labels if v in present]
     model = estimator.fit(index_labels(train, labels, label_col))
     return PipelineModel([model, LabelDecoder(labels=labels)])
 
