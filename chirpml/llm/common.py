@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chirpml.session import shared_folder
+from chirpml.session import new_work_folder, shared_folder
 
 #: Documents turned into Python objects at once, so a task holds few long texts.
 ROWS_AT_ONCE = 256
@@ -83,6 +83,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a compressed table in the shared folder, and read from there."""
+    path = new_work_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def document_key(id_column: str) -> Column:
     """The id as a long that is never null: rows without an id form one document that precedes all others."""
     return F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))

@@ -1,12 +1,17 @@
 """Removal of passages that an earlier document already holds, to the byte.
 
-Every string of ``LENGTH`` bytes holds an anchor: a short string with the least hash
-among its neighbours, chosen alike wherever the string stands.  Anchors found in
-several documents are therefore all that need a closer look.  The text around them is
-gathered by anchor, equal surroundings once, and repeated strings in it are found on a
-Burrows-Wheeler transform: intervals of equal prefixes are extended backwards, breadth
-first, which yields the common prefixes of neighbouring suffixes by increasing length.
-The search stops at ``LENGTH``; suffixes that are not separated by then share that much.
+Every string of ``LENGTH`` bytes has a key: the least hash among its short substrings.
+Neighbouring strings mostly share one, so a text falls into pieces, and equal strings lie
+in pieces of equal key.  Runs of pieces form segments.  A first exchange of keys and
+segment digests tells which segments an earlier document holds whole, and which keys
+several documents have.  Only pieces with such a key in other segments are compared as
+text: equal pieces once, and different ones on a Burrows-Wheeler transform, where
+intervals of equal prefixes are extended backwards, breadth first.  That yields the common
+prefixes of neighbouring suffixes by increasing length.  The search stops at ``LENGTH``;
+suffixes that are not separated by then share that much.
+
+A key that very many documents have is spread over tasks: exchanged rows are combined
+before they are sent, and strings that a task cannot settle alone are settled by digest.
 """
 
 from __future__ import annotations
@@ -20,41 +25,124 @@ from pyspark.sql import functions as F
 
 from chirpml.llm.common import (
     arrow_schema,
-    cut,
     ddl,
     document_key,
     flat_map,
     range_hashes,
     record_batch,
+    stored,
 )
 
 LENGTH = 50
-ANCHOR = 20
 
-#: Bytes of surroundings put into one transform; the surroundings of one anchor always share one.
+#: Length of the substrings whose least hash is a string's key.
+ANCHOR = 16
+
+#: Mean number of pieces in a segment.
+PIECES = 12
+
+#: Keys combined before they are sent, and bytes of pieces put into one transform.
+KEYS = 2**21
 BLOCK = 2**19
 
-PARTS = {"anchor": "long", "part": "binary", "first": "long", "spans": "binary"}
+HOLDERS = {"key": "long", "spread": "long", "doc": "long", "state": "long"}
+SHARED = {"doc": "long", "key": "long"}
+PLACES = {"key": "long", "part": "binary", "doc": "long", "version": "long", "start": "long", "end": "long"}
+FOUND = {"doc": "long", "version": "long", "start": "long", "end": "long", "digest": "long"}
 
+ALONE, FIRST, LATER = 0, 1, 2
 
-def sliding(x: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
-    """``choose`` (minimum or maximum) over each run of ``width`` values."""
+
+def least(x: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of each run of ``width`` values."""
     size, best, n = 1, x, len(x) - width + 1
     while 2 * size <= width:
-        best = choose(best[:-size], best[size:])
+        best = np.minimum(best[:-size], best[size:])
         size *= 2
-    return choose(best[:n], best[width - size : width - size + n])
+    return np.minimum(best[:n], best[width - size : width - size + n])
+
+
+def pieces(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(bounds, keys, segments, digests) of a text of at least ``LENGTH`` bytes.
+
+    Piece k has the strings that start from bounds[k] to bounds[k + 1]; segment k has the
+    pieces from segments[k] to segments[k + 1].  Keys are odd and digests are even.
+    """
+    at = np.arange(len(data) - ANCHOR + 1)
+    lowest = least(range_hashes(data, at, at + ANCHOR), LENGTH - ANCHOR + 1)
+    starts = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1))
+    keys = lowest[starts]
+    bounds = np.append(starts, len(lowest))
+    segments = np.flatnonzero(keys % np.uint64(PIECES) == 0)
+    segments = np.concatenate(([0], segments[segments > 0], [len(keys)]))
+    digests = range_hashes(data, bounds[segments[:-1]], bounds[segments[1:]] + LENGTH - 1)
+    return bounds, (keys | np.uint64(1)).view(np.int64), segments, (digests & ~np.uint64(1)).view(np.int64)
+
 
+def table_of(columns: list[np.ndarray], fields: dict[str, str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=arrow_schema(fields))
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, hashes) of the anchors in a byte array; none if it is shorter than ``LENGTH``."""
-    if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    starts, width = np.arange(len(data) - ANCHOR + 1), LENGTH - ANCHOR + 1
-    hashes = range_hashes(data, starts, starts + ANCHOR)
-    least = np.pad(sliding(hashes, width, np.minimum), width - 1)
-    at = np.flatnonzero(sliding(least, width, np.maximum) == hashes)
-    return at, hashes[at].view(np.int64)
+
+def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc, text): the keys and digests of each document, with what the rows seen together tell.
+
+    Only the first holder of a key among them has ``spread`` 0 and is compared with others.
+    """
+    keys, docs, size = [], [], 0
+
+    def done() -> pa.RecordBatch:
+        key, doc = np.concatenate(keys), np.concatenate(docs)
+        order = np.lexsort((doc, key))
+        k, d = key[order], doc[order]
+        same = np.concatenate(([False], k[1:] == k[:-1]))
+        again = same & np.concatenate(([False], d[1:] == d[:-1]))
+        begins = np.flatnonzero(~same)
+        group = np.cumsum(~same) - 1
+        later = d > d[begins][group]
+        several = np.logical_or.reduceat(later, begins)[group]
+        state = np.empty(len(key), np.int64)
+        state[order] = np.where(again, -1, np.where(later, LATER, np.where(several, FIRST, ALONE)))
+        kept = state >= 0
+        key, doc, state = key[kept], doc[kept], state[kept]
+        return table_of([key, np.where(state == LATER, doc, 0), doc, state], HOLDERS)
+
+    for batch in batches:
+        for doc, text in zip(*batch.columns):
+            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+            if len(data) >= LENGTH:
+                _, anchors, _, digests = pieces(data)
+                keys.append(np.unique(np.concatenate((anchors, digests))))
+                docs.append(np.full(len(keys[-1]), doc.as_py()))
+                size += len(keys[-1])
+            if size > KEYS:
+                yield done()
+                keys, docs, size = [], [], 0
+    if keys:
+        yield done()
+
+
+def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``HOLDERS`` in order: keys that several documents have, and digests that a smaller document has."""
+    rest = np.empty((4, 0), np.int64)
+
+    def chosen(rows: np.ndarray) -> pa.RecordBatch:
+        key, spread, doc, state = rows
+        begins = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (spread[1:] != spread[:-1]))))
+        sizes = np.diff(np.append(begins, len(key)))
+        first, last = np.repeat(doc[begins], sizes), np.repeat(doc[begins + sizes - 1], sizes)
+        later = (doc > first) | (state == LATER)
+        kept = later | ((key & 1 == 1) & ((state == FIRST) | (last > first)))
+        return table_of([doc[kept], key[kept]], SHARED)
+
+    for batch in batches:
+        rows = np.concatenate((rest, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
+        changes = np.flatnonzero((rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1]))
+        end = changes[-1] + 1 if len(changes) else 0
+        if end:
+            yield chosen(rows[:, :end])
+        rest = rows[:, end:]
+    if rest.size:
+        yield chosen(rest)
 
 
 def cyclic_order(text: np.ndarray) -> np.ndarray:
@@ -97,11 +185,8 @@ def separated(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     return found[:n]
 
 
-def repeated(parts: list[bytes], docs: list[int]) -> list[bytes]:
-    """For each part, where its strings of ``LENGTH`` bytes are also in a part of a smaller document.
-
-    Returned as 64-bit pairs (start, end) of the covered bytes.
-    """
+def repeated(parts: list[bytes], docs: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """(part, start) of each string of ``LENGTH`` bytes that is also in a part of a smaller document, in order."""
     lengths = np.array([len(p) for p in parts])
     text = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8).astype(np.int64) + 1
     begins = np.cumsum(lengths + 1) - lengths - 1
@@ -113,32 +198,69 @@ def repeated(parts: list[bytes], docs: list[int]) -> list[bytes]:
     runs = separated(text, order)
     smallest = np.minimum.reduceat(holders, np.flatnonzero(runs))[np.cumsum(runs) - 1]
     hits = np.sort(order[(holders > smallest) & whole[order]])
-    spans: list[list[int]] = [[] for _ in parts]
-    for at, k in zip(hits.tolist(), owner[hits].tolist()):
-        start = at - int(begins[k])
-        if spans[k] and spans[k][-1] >= start:
-            spans[k][-1] = start + LENGTH
-        else:
-            spans[k] += [start, start + LENGTH]
-    return [np.array(s, np.int64).tobytes() for s in spans]
+    return owner[hits], hits - begins[owner[hits]]
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows (anchor, part, first) sorted by anchor: the same rows with the spans that smaller documents hold."""
-    schema, rows, size = arrow_schema(PARTS), [], 0
+    """From ``PLACES`` in order: the bytes covered by strings that smaller documents hold.
+
+    Other tasks may have more pieces of the first and the last key, and a long list of
+    pieces is compared in blocks.  There, strings without a smaller holder so far are
+    returned with their digest.
+    """
+    block: list[tuple] = []  # (part, doc, version, start, whether its key may go on elsewhere)
+    group: list[tuple] = []
+    size, key, previous, unsettled = 0, None, None, True
+
+    def close(goes_on: bool) -> None:
+        if goes_on or len(group) > 1:
+            block.extend((*row, goes_on) for row in group)
+        group.clear()
 
     def done() -> pa.RecordBatch:
-        spans = repeated([r[1] for r in rows], [r[2] for r in rows])
-        return record_batch([(*r, s) for r, s in zip(rows, spans)], schema)
+        parts, docs, versions, starts, open_ = zip(*block)
+        owner, at = repeated(list(parts), list(docs))
+        doc, version, start = np.array(docs), np.array(versions), np.array(starts)
+        breaks = np.flatnonzero((owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + 1))
+        low, high = np.concatenate(([0], breaks + 1))[: len(at)], np.append(breaks, len(at) - 1)[: len(at)]
+        who = owner[low]
+        rows = list(zip(
+            doc[who].tolist(), version[who].tolist(), (start[who] + at[low]).tolist(),
+            (start[who] + at[high] + LENGTH).tolist(), [None] * len(who),
+        ))
+        for k in np.flatnonzero(open_).tolist():
+            data = np.frombuffer(parts[k], np.uint8)
+            left = np.setdiff1d(np.arange(len(data) - LENGTH + 1), at[np.searchsorted(owner, k) : np.searchsorted(owner, k, "right")])
+            digests = range_hashes(data, left, left + LENGTH).view(np.int64).tolist()
+            rows += [(docs[k], versions[k], starts[k] + i, starts[k] + i + LENGTH, d) for i, d in zip(left.tolist(), digests)]
+        block.clear()
+        return record_batch(rows, arrow_schema(FOUND))
 
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > BLOCK and row[0] != rows[-1][0]:
+        whole = []
+        for k, part, doc, version, start, end in zip(*(c.to_pylist() for c in batch.columns)):
+            if k != key:
+                close(unsettled)
+                unsettled = key is None
+                if size > BLOCK and block:
+                    yield done()
+                    size = 0
+                key, previous = k, None
+            elif previous and part == previous[0] and doc > previous[1]:
+                whole.append((doc, version, start, end, None))
+                continue
+            elif size > 2 * BLOCK:
+                unsettled = True
+                close(True)
                 yield done()
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[1])
-    if rows:
+                size = 0
+            if not previous or part != previous[0]:
+                previous = part, doc
+            group.append((part, doc, version, start))
+            size += len(part)
+        yield record_batch(whole, arrow_schema(FOUND))
+    close(True)
+    if block:
         yield done()
 
 
@@ -158,44 +280,38 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     ``version`` is a hash of the text, which tells rows of one id apart.
     """
-    texts = docs.select(
-        document_key(id_column).alias("doc"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text")
-    )
-
-    def anchored(doc: int, version: int, text: str | None) -> list[tuple]:
-        _, hashes = anchors(np.frombuffer((text or "").encode(), np.uint8))
-        return [(h, doc, version) for h in np.unique(hashes).tolist()]
+    texts = docs.select(document_key(id_column).alias("doc"), F.col(text_column).alias("text"))
+    holders = texts.mapInArrow(combine, ddl(HOLDERS)).repartition("key", "spread")
+    known = holders.sortWithinPartitions("key", "spread", "doc").mapInArrow(shared, ddl(SHARED))
+    by_document = known.groupBy("doc").agg(F.collect_list("key").alias("known"))
 
-    def surroundings(doc: int, version: int, wanted: list[int], text: str | None) -> Iterator[tuple]:
+    def places(doc: int, version: int, known: list[int], text: str | None) -> Iterator[tuple]:
         data = (text or "").encode()
-        at, hashes = anchors(np.frombuffer(data, np.uint8))
-        chosen = np.isin(hashes, np.array(wanted))
-        for position, anchor in zip(at[chosen].tolist(), hashes[chosen].tolist()):
-            start = max(position + ANCHOR - LENGTH, 0)
-            yield anchor, data[start : position + LENGTH], doc, version, start
-
-    found = flat_map(texts, {"anchor": "long", "doc": "long", "version": "long"}, anchored)
-    shared = found.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("anchor")
-    wanted = found.join(shared, "anchor").groupBy("doc", "version").agg(F.collect_set("anchor").alias("wanted"))
-    places = cut(
-        flat_map(
-            wanted.join(texts.dropDuplicates(["doc", "version"]), ["doc", "version"]),
-            {"anchor": "long", "part": "binary", "doc": "long", "version": "long", "start": "long"},
-            surroundings,
-        )
+        if len(data) < LENGTH:
+            return
+        bounds, keys, segments, digests = pieces(np.frombuffer(data, np.uint8))
+        wanted = np.array(known)
+        held = np.isin(digests, wanted)
+        for k in np.flatnonzero(held).tolist():
+            yield None, None, doc, version, int(bounds[segments[k]]), int(bounds[segments[k + 1]]) + LENGTH - 1
+        chosen = np.flatnonzero(np.isin(keys, wanted) & ~np.repeat(held, np.diff(segments)))
+        for key, start, end in zip(keys[chosen].tolist(), bounds[chosen].tolist(), bounds[chosen + 1].tolist()):
+            yield key, data[start : end + LENGTH - 1], doc, version, start, end + LENGTH - 1
+
+    rows = texts.join(by_document, "doc").select("doc", F.xxhash64("text").alias("version"), "known", "text")
+    placed = stored(flat_map(rows, PLACES, places), "passages")
+    order = ["key", "part", "doc"]
+    unsure = placed.where("key is not null").repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(unsure.mapInArrow(compare, ddl(FOUND)), "passages")
+    strings = found.where("digest is not null")
+    smallest = strings.groupBy("digest").agg(F.min("doc").alias("first"))
+    spans = (
+        placed.where("key is null").select("doc", "version", "start", "end")
+        .union(found.where("digest is null").drop("digest"))
+        .union(strings.join(smallest, "digest").where("doc > first").select("doc", "version", "start", "end"))
     )
-    distinct = places.groupBy("anchor", "part").agg(F.min("doc").alias("first"))
-    known = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, ddl(PARTS))
-
-    def covered(doc: int, version: int, start: int, first: int, part: bytes, spans: bytes) -> list[tuple]:
-        if doc > first:
-            return [(doc, version, start, start + len(part))]
-        return [(doc, version, start + a, start + b) for a, b in np.frombuffer(spans, np.int64).reshape(-1, 2).tolist()]
-
-    pieces = places.join(known, ["anchor", "part"]).select("doc", "version", "start", "first", "part", "spans")
-    spans = flat_map(pieces, {"doc": "long", "version": "long", "a": "long", "b": "long"}, covered)
-    by_document = spans.groupBy("doc", "version").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
-    return by_document.select("doc", "version", F.col("spans.a").alias("starts"), F.col("spans.b").alias("ends"))
+    by_text = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return by_text.select("doc", "version", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
