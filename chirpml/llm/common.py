@@ -117,8 +117,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of data[start:end] for each range of a byte array, equal wherever the bytes are equal."""
+def range_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of data[start:end] for each range of a byte array, equal wherever the bytes are equal.
+
+    Slices choose among the positions 0 to len(data).
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts])

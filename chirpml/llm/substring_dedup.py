@@ -68,8 +68,8 @@ def pieces(data: np.ndarray) -> tuple[np.ndarray, ...]:
     Piece k has the strings that start from bounds[k] to bounds[k + 1]; segment k has the
     pieces from segments[k] to segments[k + 1].  Keys are odd and digests are even.
     """
-    at = np.arange(len(data) - ANCHOR + 1)
-    lowest = least(range_hashes(data, at, at + ANCHOR), LENGTH - ANCHOR + 1)
+    hashes = range_hashes(data, slice(None, -ANCHOR), slice(ANCHOR, None))
+    lowest = least(hashes, LENGTH - ANCHOR + 1)
     starts = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1))
     keys = lowest[starts]
     bounds = np.append(starts, len(lowest))
@@ -92,18 +92,14 @@ def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def done() -> pa.RecordBatch:
         key, doc = np.concatenate(keys), np.concatenate(docs)
-        order = np.lexsort((doc, key))
+        order = np.argsort(key)
         k, d = key[order], doc[order]
-        same = np.concatenate(([False], k[1:] == k[:-1]))
-        again = same & np.concatenate(([False], d[1:] == d[:-1]))
-        begins = np.flatnonzero(~same)
-        group = np.cumsum(~same) - 1
-        later = d > d[begins][group]
-        several = np.logical_or.reduceat(later, begins)[group]
+        begins = np.flatnonzero(np.concatenate(([True], k[1:] != k[:-1])))
+        sizes = np.diff(np.append(begins, len(k)))
+        later = d > np.repeat(np.minimum.reduceat(d, begins), sizes)
+        several = np.repeat(np.logical_or.reduceat(later, begins), sizes)
         state = np.empty(len(key), np.int64)
-        state[order] = np.where(again, -1, np.where(later, LATER, np.where(several, FIRST, ALONE)))
-        kept = state >= 0
-        key, doc, state = key[kept], doc[kept], state[kept]
+        state[order] = np.where(later, LATER, np.where(several, FIRST, ALONE))
         return table_of([key, np.where(state == LATER, doc, 0), doc, state], HOLDERS)
 
     for batch in batches:
@@ -146,17 +142,19 @@ def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cyclic_order(text: np.ndarray) -> np.ndarray:
-    """Start positions ordered by at least the first ``LENGTH`` values from there, wrapping around."""
-    rank, size = text.astype(np.int64), 1
+    """Start positions ordered by more than ``LENGTH`` values (0 to 256) from there, wrapping around."""
+    key, size = text.astype(np.int64), 7
+    for k in range(1, size):
+        key = key * 512 + np.roll(text, -k)
     while True:
-        key = rank * (int(rank.max()) + 1) + np.roll(rank, -size)
-        order = np.argsort(key, kind="stable")
-        size *= 2
-        if size >= LENGTH:
+        order = np.argsort(key)
+        if size > LENGTH:
             return order
         ordered = key[order]
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
+        key = rank * len(text) + np.roll(rank, -size)
+        size *= 2
 
 
 def separated(text: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -164,7 +162,7 @@ def separated(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     n = len(text)
     before = text[order - 1]
     step_back = np.empty(n, np.int64)
-    step_back[np.argsort(before, kind="stable")] = np.arange(n)
+    step_back[np.argsort(before.astype(np.uint16), kind="stable")] = np.arange(n)
     found = np.zeros(n + 1, bool)
     found[[0, n]] = True
     low, high = np.array([0]), np.array([n])
