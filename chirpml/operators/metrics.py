@@ -102,20 +102,28 @@ def per_class_summary(scored: DataFrame, labels: list[float]) -> DataFrame:
     )
 
 
-def store_report(report: DataFrame, path: str) -> DataFrame:
+def new_run() -> str:
+    """A name for one run of a job; later runs sort after earlier ones."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def store_report(report: DataFrame, path: str, run: str | None = None) -> DataFrame:
     """Store ``report`` as the current report at ``path`` and return the stored rows.
 
     Each report is appended as a new ``run=`` partition named by the time it
     was written, so nothing is deleted; :func:`latest_report` reads the
     newest run, which replaces the previous one for every reader.
     """
-    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    run = run or new_run()
     report.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(path)
     return report.sparkSession.read.parquet(f"{path}/run={run}")
 
 
+def latest_run(spark, path: str) -> str:
+    """The name of the newest run with a report at ``path``."""
+    return spark.read.parquet(path).agg(F.max("run")).first()[0]
+
+
 def latest_report(spark, path: str) -> DataFrame:
     """The newest report stored at ``path``."""
-    runs = spark.read.parquet(path)
-    newest = runs.agg(F.max("run")).first()[0]
-    return runs.where(F.col("run") == newest).drop("run")
+    return spark.read.parquet(path).where(F.col("run") == latest_run(spark, path)).drop("run")

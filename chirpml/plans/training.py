@@ -14,11 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from chirpml.operators.features import FEATURES, FeatureSettings, fit_feature_chain
+from chirpml.operators.metrics import latest_run
 from chirpml.operators.models import fit_classifier, index_labels, label_values, logistic_regression, naive_bayes
 
 CLASSIFIERS = {"nb": naive_bayes, "lr": logistic_regression}
@@ -95,6 +96,11 @@ def fit_and_save(vectors: DataFrame, paths: dict[str, str], kinds: tuple[str, ..
     return fitted
 
 
+def latest_models(spark: SparkSession, folder: str, kinds: tuple[str, ...] = ("nb", "lr")) -> ModelSet:
+    """The models of the newest finished training run in ``folder``; a run is finished once it has a report."""
+    return load_models(f"{folder}/{latest_run(spark, f'{folder}/report')}", kinds)
+
+
 def load_models(folder: str, kinds: tuple[str, ...] = ("nb", "lr")) -> ModelSet:
     """Reload a model set saved by :func:`train_models`."""
     paths = model_paths(folder)
