@@ -1,10 +1,8 @@
 """Access to the entries of ML vectors without densifying them.
 
-A vector cast to text reads ``(size,[i1,i2,..],[v1,v2,..])`` when sparse and
-``[v1,v2,..]`` when dense, with every double written so that it parses back
-to the same value.  Parsing that text with built-in string functions gives
-the stored entries as plain arrays on the JVM side, so a 262,164-slot sparse
-vector costs only its non-zero entries, and no Python runs on the executors.
+A vector is stored as a struct of its size, indices and values; a dense one
+has values only.  Reading that struct costs a sparse vector only its stored
+entries, and no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -12,26 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def _items(text: Column) -> Column:
-    """Comma-separated items of ``text``; the empty text has none."""
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ","))
-
 
 def vector_parts(c: Column | str) -> tuple[Column, Column, Column]:
     """``(size, indices, values)`` of a vector column, as int, array<int> and array<double>."""
-    s = (F.col(c) if isinstance(c, str) else c).cast("string")
-    sparse = s.startswith("(")
-    values = _items(
-        F.when(sparse, F.regexp_extract(s, r"\],\[([^\]]*)\]\)$", 1)).otherwise(F.regexp_extract(s, r"^\[(.*)\]$", 1))
-    )
-    indices = F.when(sparse, _items(F.regexp_extract(s, r"^\(\d+,\[([^\]]*)\]", 1))).otherwise(
-        F.transform(values, lambda _, i: i.cast("string"))
-    )
-    size = F.when(sparse, F.regexp_extract(s, r"^\((\d+),", 1).cast("int")).otherwise(F.size(values))
+    vector = F.unwrap_udt(F.col(c) if isinstance(c, str) else c)
+    values = vector["values"]
     return (
-        size,
-        F.transform(indices, lambda x: x.cast("int")),
-        F.transform(values, lambda x: x.cast("double")),
+        F.coalesce(vector["size"], F.size(values)),
+        F.coalesce(vector["indices"], F.transform(values, lambda _, i: i)),
+        values,
     )
 
 

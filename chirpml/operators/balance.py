@@ -1,20 +1,95 @@
 """Undersampling a majority class with k-means centres.
 
-The majority class's rows are replaced by the centres of a k-means model with
-k centres, where k is the size of the minority class.  The centres (k x d
-doubles) are the model, so they are the only thing that crosses the driver;
-``MAX_CENTRE_VALUES`` bounds them.
+The majority class's rows are replaced by k centres, where k is usually the
+size of the minority class.  As k grows with the rows, one k-means model over
+all of them would cost the square of the input.  Instead the distinct vectors
+are split into parts of a bounded size, first by a coarse k-means, then, where
+a coarse cluster is too large, by hash.  The parts share k by their numbers of
+distinct vectors and find their centres side by side.  Centres stay in a table.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# k times the vector size may not exceed this many doubles (about 400 MB).
-MAX_CENTRE_VALUES = 50_000_000
+from chirpml.session import new_work_folder
+
+#: Distinct vectors in a part, on average; a part's work grows with the square of this.
+PART_SIZE = 2000
+#: Coarse clusters at most.
+COARSE_CLUSTERS = 64
+
+
+def nearest_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
+    """``k`` means of distinct weighted points: spread-out starting points, then Lloyd's steps."""
+    if k >= len(points):
+        return points
+    random = np.random.default_rng(seed)
+    means = [points[random.choice(len(points), p=weights / weights.sum())]]
+    distance = np.full(len(points), np.inf)
+    while len(means) < k:
+        distance = np.minimum(distance, ((points - means[-1]) ** 2).sum(axis=1))
+        odds = weights * distance
+        means.append(points[random.choice(len(points), p=odds / odds.sum())])
+    centres = np.stack(means)
+    for _ in range(max_iter):
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        total = np.bincount(nearest, weights, minlength=k)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, points * weights[:, None])
+        moved = np.where(total[:, None] > 0, sums / np.maximum(total, 1)[:, None], centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres.clip(points.min(axis=0), points.max(axis=0))  # a mean may be off by a rounding error
+
+
+def split_in_parts(points: DataFrame, part_size: int, seed: int) -> DataFrame:
+    """``points`` (distinct ``features``, ``weight``) with ``cluster`` and ``piece``, which together name a part."""
+    clusters = min(COARSE_CLUSTERS, math.ceil(points.count() / part_size))
+    if clusters <= 1:
+        return points.withColumns({"cluster": F.lit(0), "piece": F.lit(0).cast("long")})
+    vectors = points.withColumn("v", array_to_vector("features"))
+    coarse = KMeans(k=clusters, maxIter=10, seed=seed, featuresCol="v", weightCol="weight", predictionCol="cluster")
+    placed = coarse.fit(vectors).transform(vectors).drop("v")
+    pieces = placed.groupBy("cluster").agg(F.ceil(F.count("*") / part_size).alias("pieces"))
+    piece = F.pmod(F.xxhash64("features"), F.col("pieces"))
+    return placed.join(pieces, "cluster").withColumn("piece", piece).drop("pieces")
+
+
+def kmeans_centres(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 30, part_size: int = PART_SIZE) -> DataFrame:
+    """``features``: k centres of the arrays in ``vectors.features``, or every distinct one when there are fewer."""
+    spark = vectors.sparkSession
+    work = new_work_folder(spark, "centres")
+    vectors.groupBy("features").agg(F.count("*").cast("double").alias("weight")).write.parquet(f"{work}/points")
+    split_in_parts(spark.read.parquet(f"{work}/points"), part_size, seed).write.parquet(f"{work}/parts")
+    points = spark.read.parquet(f"{work}/parts")
+    # One row per part.  Rounding the running total makes the shares add up to k.
+    before = Window.orderBy("cluster", "piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = points.groupBy("cluster", "piece").agg(F.count("*").alias("size"))
+    reached = sizes.withColumn("reached", F.sum("size").over(before))
+    total = points.count()
+    k = min(k, total)
+    share = F.expr(f"cast(reached as decimal(38, 0)) * {k} div {max(total, 1)}")
+    earlier = F.expr(f"cast(reached - size as decimal(38, 0)) * {k} div {max(total, 1)}")
+    shares = reached.select("cluster", "piece", (share - earlier).alias("share")).where("share > 0")
+
+    def centres(part: pd.DataFrame) -> pd.DataFrame:
+        features = np.stack(part["features"])
+        order = np.lexsort(features.T)  # the order of arrival must not matter
+        found = nearest_means(features[order], part["weight"].to_numpy()[order], int(part["share"].iloc[0]), seed, max_iter)
+        return pd.DataFrame({"features": list(found)})
+
+    parts = points.join(shares, ["cluster", "piece"]).groupBy("cluster", "piece")
+    parts.applyInPandas(centres, "features array<double>").write.parquet(f"{work}/centres")
+    return spark.read.parquet(f"{work}/centres")
 
 
 def kmeans_balance(
@@ -31,13 +106,12 @@ def kmeans_balance(
 
     Returns ``label``, ``source`` ("original" or "centroid"), the ``keep``
     columns (null for centres) and ``features`` as an array of doubles.
-    Fewer than ``k`` centres come back when the majority rows hold fewer
+    Fewer than ``k`` centres come back only when the majority rows hold fewer
     distinct vectors.
     """
     keep = keep or []
     majority = df.where(F.col(label_col) == majority_label)
-    others = df.where(F.col(label_col) != majority_label)
-    originals = others.select(
+    originals = df.where(F.col(label_col) != majority_label).select(
         F.col(label_col).cast("double").alias("label"),
         F.lit("original").alias("source"),
         *keep,
@@ -45,18 +119,12 @@ def kmeans_balance(
     )
     if k <= 0:
         return originals
-    size = len(majority.select(features_col).first()[0]) if majority.take(1) else 0
-    if size == 0:
-        return originals
-    if k * size > MAX_CENTRE_VALUES:
-        raise ValueError(f"{k} centres of size {size} exceed {MAX_CENTRE_VALUES} values")
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol=features_col).fit(majority)
-    spark = df.sparkSession
-    centre_rows = [([float(x) for x in c],) for c in model.clusterCenters()]
-    centres = spark.createDataFrame(centre_rows, "features array<double>").select(
-        F.lit(float(majority_label)).alias("label"),
-        F.lit("centroid").alias("source"),
-        *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in keep],
-        "features",
+    centres = kmeans_centres(majority.select(vector_to_array(features_col).alias("features")), k, seed, max_iter)
+    return originals.unionByName(
+        centres.select(
+            F.lit(float(majority_label)).alias("label"),
+            F.lit("centroid").alias("source"),
+            *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in keep],
+            "features",
+        )
     )
-    return originals.unionByName(centres)

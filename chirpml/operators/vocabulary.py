@@ -6,33 +6,36 @@ terms by total count and then by the term itself, in code-point order, and
 hands the chosen terms to ``CountVectorizer`` so that the fitted model is an
 ordinary, natively saved ``CountVectorizerModel``.
 
-The counting is one aggregation with map-side combining.  The cut is found
-from a histogram of counts (one row per distinct count value), so only the
-tie group at the cut is ever sorted, and at most ``vocabSize`` terms reach the
-driver - the same bound ``CountVectorizer`` itself has.
+The counting is one aggregation with map-side combining.  The cut is a count
+and a term: the count comes from a histogram of counts (one row per distinct
+count value), the term from the terms tied at that count, sorted by range
+across tasks.  Membership is then a comparison, without a join, and at most
+``vocabSize`` terms reach the driver - the same bound ``CountVectorizer``
+itself has.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpml.session import has_at_most
+from chirpml.session import new_work_folder
 
 DEFAULT_VOCAB_SIZE = 262_144
 
 
-def term_totals(df: DataFrame, terms_col: str) -> DataFrame:
-    """``term``, ``total_count`` (occurrences) and ``doc_count`` (rows holding it).
+def term_counts(df: DataFrame, terms_col: str) -> DataFrame:
+    """``term`` and ``total_count`` (occurrences); every row counts as given, repeated rows included."""
+    terms = df.select(F.explode(terms_col).alias("term"))
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("total_count"))
 
-    Every row counts as given, repeated rows included.
-    """
+
+def term_totals(df: DataFrame, terms_col: str) -> DataFrame:
+    """:func:`term_counts` with ``doc_count``, the number of rows that hold the term."""
     terms = F.col(terms_col)
     items = F.concat(
         F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
@@ -47,88 +50,60 @@ def term_totals(df: DataFrame, terms_col: str) -> DataFrame:
     )
 
 
-def top_terms(totals: DataFrame, k: int) -> DataFrame:
-    """The rows of ``totals`` for the ``k`` terms with the highest ``total_count``.
+def among_top_terms(totals: DataFrame, k: int) -> Column:
+    """True for the ``k`` terms of ``totals`` with the highest ``total_count``.
 
     Ties at the cut go to the smaller term in code-point order.  ``totals``
-    should be persisted by the caller; it is read up to three times.
+    is read up to twice, so it should be persisted or stored.
     """
-    hist = totals.groupBy("total_count").agg(F.count("*").alias("n"))
+    histogram = totals.groupBy("total_count").agg(F.count("*").alias("n"))
     # The histogram has one row per distinct count value, a small table.
     cumulative = Window.orderBy(F.desc("total_count")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cut = (
-        hist.withColumn("cum", F.sum("n").over(cumulative))
-        .where(F.col("cum") >= k)
+        histogram.withColumn("reached", F.sum("n").over(cumulative))
+        .where(F.col("reached") >= k)
         .orderBy(F.desc("total_count"))
-        .limit(1)
-        .collect()
+        .first()
     )
-    if not cut:
-        return totals
-    count_at_cut, n_at_cut, cum_at_cut = cut[0]["total_count"], cut[0]["n"], cut[0]["cum"]
-    above = totals.where(F.col("total_count") > count_at_cut)
-    if cum_at_cut == k:
-        return above.unionByName(totals.where(F.col("total_count") == count_at_cut))
-    room = k - (cum_at_cut - n_at_cut)
-    ties = totals.where(F.col("total_count") == count_at_cut)
-    return above.unionByName(smallest_terms(ties, room))
-
-
-# Groups up to this many terms are sorted directly; larger ones are narrowed first.
-DIRECT_SORT_MAX = 1_000_000
-
-
-def smallest_terms(terms: DataFrame, room: int, direct_max: int = DIRECT_SORT_MAX) -> DataFrame:
-    """The ``room`` rows of ``terms`` with the smallest ``term`` in code-point order.
-
-    A top-k over a huge group would end in one task merging k rows from every
-    partition.  Instead, term prefixes of growing length are counted (one
-    small aggregation per length, at most one row per distinct prefix); all
-    terms under smaller prefixes are taken whole, and only the terms under
-    the prefix where the cut falls go on to the next length.  The final,
-    bounded remainder is sorted exactly.
+    if cut is None:
+        return F.lit(True)
+    count = F.col("total_count")
+    if cut["reached"] == k:
+        return count >= cut["total_count"]
+    room = k - (cut["reached"] - cut["n"])
+    if room == 0:
+        return count > cut["total_count"]
+    last = nth_term(totals.where(count == cut["total_count"]), room)
+    return (count > cut["total_count"]) | ((count == cut["total_count"]) & (F.col("term") <= last))
+
+
+def nth_term(terms: DataFrame, n: int) -> str:
+    """The ``n``-th ``term`` (from 1) in code-point order.
+
+    The terms are dealt to tasks by range, so only the range that holds the
+    answer is put in order.
     """
-    taken: list[DataFrame] = []
-    remaining = terms
-    depth = 0
-    while room > 0:
-        if has_at_most(remaining, direct_max):
-            taken.append(remaining.orderBy("term").limit(room))
-            break
-        depth += 1
-        prefix = F.substring("term", 1, depth)
-        counts = sorted(
-            (r["p"], r["n"]) for r in remaining.groupBy(prefix.alias("p")).agg(F.count("*").alias("n")).collect()
-        )
-        before, cut = 0, None
-        for p, n in counts:
-            if before + n >= room:
-                cut = p
+    ranges = terms.select("term").repartitionByRange("term").withColumn("part", F.spark_partition_id()).persist()
+    try:
+        for part, size in sorted(ranges.groupBy("part").count().collect()):
+            if n <= size:
                 break
-            before += n
-        if cut is None:
-            taken.append(remaining)
-            break
-        if before:
-            taken.append(remaining.where(prefix < F.lit(cut)))
-        room -= before
-        under_cut = remaining.where(prefix == F.lit(cut))
-        if dict(counts)[cut] == room:
-            taken.append(under_cut)
-            break
-        # Terms under one prefix differ only after it, so each next level has at
-        # most one row per distinct character.
-        remaining = under_cut
-    return reduce(DataFrame.unionByName, taken) if taken else terms.limit(0)
+            n -= size
+        place = F.row_number().over(Window.partitionBy("part").orderBy("term"))
+        return ranges.where(F.col("part") == part).withColumn("place", place).where(F.col("place") == n).first()["term"]
+    finally:
+        ranges.unpersist()
 
 
 def ranked_vocabulary(df: DataFrame, terms_col: str, k: int) -> DataFrame:
-    """All terms of ``terms_col`` with totals and an ``in_vocabulary`` flag."""
-    totals = term_totals(df, terms_col)
-    chosen = top_terms(totals, k).select("term", F.lit(True).alias("in_vocabulary"))
-    return totals.join(chosen, "term", "left").select(
-        "term", "total_count", "doc_count", F.coalesce("in_vocabulary", F.lit(False)).alias("in_vocabulary")
-    )
+    """All terms of ``terms_col`` with totals and an ``in_vocabulary`` flag.
+
+    The totals are stored in the shared work folder, so the texts are read once.
+    """
+    path = new_work_folder(df.sparkSession, "term_totals")
+    term_totals(df, terms_col).write.parquet(path)
+    totals = df.sparkSession.read.parquet(path)
+    return totals.withColumn("in_vocabulary", among_top_terms(totals, k))
 
 
 class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):
@@ -147,10 +122,14 @@ class RankedVocabulary(Estimator, HasInputCol, HasOutputCol):
 
     def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
         k = self.getOrDefault(self.vocabSize)
-        totals = term_totals(dataset, self.getInputCol())
-        totals = totals.where(F.col("doc_count") >= self.getOrDefault(self.minDocFreq)).persist()
+        rows = self.getOrDefault(self.minDocFreq)
+        if rows > 1:
+            totals = term_totals(dataset, self.getInputCol()).where(F.col("doc_count") >= rows)
+        else:
+            totals = term_counts(dataset, self.getInputCol())
+        totals = totals.persist()
         try:
-            chosen = top_terms(totals, k).select(F.array("term").alias("__term"))
+            chosen = totals.where(among_top_terms(totals, k)).select(F.array("term").alias("__term"))
             # Each chosen term occurs once, so CountVectorizer keeps exactly these terms.
             model = CountVectorizer(
                 inputCol="__term", outputCol=self.getOutputCol(), vocabSize=k, minDF=1.0, minTF=1.0

@@ -131,14 +131,16 @@ def test_feature_chain_reload_gives_same_rows(spark, small, tmp_folder):
     assert sorted(a) == sorted(b)
 
 
-def test_smallest_terms_narrows_large_groups_exactly(spark):
-    from chirpml.operators.vocabulary import smallest_terms
-
-    words = ["b", "a", "ab", "abc", "abd", "ba", "bb", "c", "ca", "a#", "aa", "zz", "abca"]
-    df = spark.createDataFrame([(w,) for w in words], "term string")
-    for room in range(0, len(words) + 2):
-        got = sorted(r["term"] for r in smallest_terms(df, room, direct_max=2).collect())
-        assert got == sorted(words)[:room], room
+def test_ties_at_the_cut_go_to_the_smallest_terms(spark):
+    from chirpml.operators.vocabulary import among_top_terms
+
+    words = ["b", "a", "ab", "abc", "abd", "ba", "bb", "c", "ca", "a#", "aa", "zz", "abca", "é", "\U0001f600", "\uffee"]
+    rows = [("top", 5), *((w, 2) for w in words), ("rare", 1)]
+    df = spark.createDataFrame(rows, "term string, total_count long").repartition(5)
+    ranked = ["top", *sorted(words), "rare"]
+    for k in range(1, len(rows) + 2):
+        got = [r["term"] for r in df.where(among_top_terms(df, k)).collect()]
+        assert sorted(got) == sorted(ranked[:k]), k
 
 
 def test_vector_entries_sparse_dense_and_empty(spark):

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from chirpml.operators.balance import kmeans_balance
+from chirpml.operators.balance import kmeans_balance, kmeans_centres
 from chirpml.operators.features import feature_names
 from chirpml.operators.metrics import accuracy_report, confusion_matrix, per_class_summary, r2_score
 from chirpml.operators.models import class_probabilities, naive_bayes_parameters
@@ -73,6 +73,18 @@ def test_kmeans_balance_fixture(spark):
     assert len([r for r in kmeans_balance(few, 0.0, 3).collect() if r["source"] == "centroid"]) <= 2
 
 
+def test_parts_share_the_centres_exactly(spark):
+    """Many parts, one point that holds most rows, and a coarse cluster too large for one part."""
+    points = [[float(i % 40), float(i // 40)] for i in range(600)] + [[1e3, 1e3]] * 900
+    df = spark.createDataFrame([(p,) for p in points], "features array<double>")
+    found = [tuple(r["features"]) for r in kmeans_centres(df, 100, part_size=25).collect()]
+    assert len(set(found)) == 100
+    assert all(0 <= v <= 1e3 for c in found for v in c)
+    near = sum(min((x - a) ** 2 + (y - b) ** 2 for a, b in found) for x, y in points[:600]) / 600
+    assert near < 4  # 100 centres for a 40 x 15 grid: about 6 points each
+    assert kmeans_centres(df, 5000, part_size=25).count() == 601
+
+
 PAIRS = [(0.0, 0.0), (0.0, 4.0), (2.0, 4.0), (4.0, 4.0), (4.0, 4.0)]
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from chirpml.operators.features import FeatureSettings, fit_feature_chain
 from chirpml.plans import abuse, text
 from chirpml.plans.training import id_divisible_by_5
 
@@ -36,7 +38,12 @@ def test_kmeans_balance_query_laws(spark, small):
     originals = [r for r in rows if r["source"] == "original"]
     centres = [r for r in rows if r["source"] == "centroid"]
     assert len(originals) == k and all(r["label"] == 1.0 and r["id"] is not None for r in originals)
-    assert 0 < len(centres) <= k and all(r["label"] == 0.0 and r["id"] is None for r in centres)
+    chain = fit_feature_chain(train, FeatureSettings(use_ngrams=False))
+    vectors = chain.transform(train.where(F.col("label") == 0.0)).select(vector_to_array("tfidf")).distinct().collect()
+    assert len(centres) == min(k, len(vectors)) and all(r["label"] == 0.0 and r["id"] is None for r in centres)
+    for slot in range(20):
+        values = [v[0][slot] for v in vectors]
+        assert all(min(values) <= r["features"][slot] <= max(values) for r in centres)
     assert all(len(r["features"]) == 20 for r in rows)
 
 
@@ -71,7 +78,7 @@ def test_naive_bayes_predictions_follow_the_closed_form(spark, small):
     """Recompute NB by hand from the fitted chain's feature rows and compare predictions."""
     import math
 
-    from chirpml.operators.features import fit_feature_chain, long_features
+    from chirpml.operators.features import long_features
 
     train = abuse.training_rows(spark, small)
     chain = fit_feature_chain(train)
