@@ -6,6 +6,7 @@ Each uses the newest finished training run below ``--models`` and trains nothing
     python -m chirpml.plans.scoring csv --input posts.parquet --models /shared/models --output /shared/predictions
     python -m chirpml.plans.scoring live --input /feeds/statuses --models /shared/models --output /shared/messages \\
         --checkpoint /shared/checkpoints/live
+    python -m chirpml.plans.scoring missing --input /feeds/statuses --models /shared/models --output /shared/topic
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chirpml.operators.metrics import accuracy_report, store_report
 from chirpml.plans.training import ModelSet, latest_models
+from chirpml.functions.messages import SENTIMENT_CLASS_NAMES
 from chirpml.sources.csv import write_csv
+from chirpml.sources.topics import decode_records
 from chirpml.streaming import feed
 
 
@@ -30,12 +34,37 @@ def score_to_csv(posts: DataFrame, models: ModelSet, kind: str, output: str) ->
     write_csv(feed.score(posts, models, kind), output)
 
 
+def missing_messages(statuses: DataFrame, topic: DataFrame, models: ModelSet, kind: str) -> DataFrame:
+    """Messages for the English posts that have no valid prediction among the records of ``topic``.
+
+    A post that was delivered several times is scored once, on its latest text.
+    """
+    valid = F.col("prediction").isin(list(SENTIMENT_CLASS_NAMES))
+    served = decode_records(topic).where(valid).select(F.col("tweetId").alias("id")).distinct()
+    latest = F.max(F.struct("received_at", "text"))["text"].alias("tweet")
+    posts = feed.english_only(statuses).groupBy(F.col("status_id").alias("id")).agg(latest)
+    return feed.message_records(models.score(posts.join(served, "id", "left_anti"), kind))
+
+
+def as_topic_records(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages with the columns in which a folder keeps a topic; offsets are unique within this publication."""
+    return messages.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Apply saved post classifiers")
-    parser.add_argument("job", choices=["evaluate", "csv", "live"])
+    parser.add_argument("job", choices=["evaluate", "csv", "live", "missing"])
     parser.add_argument("--input", required=True, help="Parquet sheet, or the folder of the live feed")
     parser.add_argument("--models", required=True, help="folder that a training job has written to")
-    parser.add_argument("--output", required=True, help="folder for the report, the CSV files or the messages")
+    parser.add_argument("--output", required=True, help="folder for the report, the CSV files or the messages; for the missing job, the topic's folder")
     parser.add_argument("--checkpoint", help="folder for the progress of the live job")
     parser.add_argument("--model", choices=["nb", "lr"], default="lr")
     parser.add_argument("--once", action="store_true", help="stop the live job when it has read what is there")
@@ -48,10 +77,14 @@ def main(argv: list[str] | None = None) -> None:
         evaluate(spark.read.parquet(args.input), models, args.model, args.output).show(100, truncate=False)
     elif args.job == "csv":
         score_to_csv(spark.read.parquet(args.input), models, args.model, args.output)
+    elif args.job == "missing":
+        topic = spark.read.parquet(args.output)
+        messages = missing_messages(spark.read.parquet(args.input), topic, models, args.model)
+        as_topic_records(messages, "post-predictions").write.mode("append").parquet(args.output)
     else:
-        scored = feed.score(feed.english_posts(feed.read_feed(spark, args.input)), models, args.model)
+        posts = feed.english_posts(feed.read_feed(spark, args.input))
         trigger = {"availableNow": True} if args.once else None
-        feed.publish_predictions(scored, args.output, args.checkpoint, trigger).awaitTermination()
+        feed.publish_batches(posts, models, args.model, args.output, args.checkpoint, trigger).awaitTermination()
 
 
 if __name__ == "__main__":

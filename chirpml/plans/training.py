@@ -87,12 +87,12 @@ def train_models(
 
 def fit_and_save(vectors: DataFrame, paths: dict[str, str], kinds: tuple[str, ...],
                  labels: list[float]) -> dict[str, PipelineModel]:
-    """Fit each classifier on ``vectors`` (label_index, features) and save it."""
+    """Fit each classifier on ``vectors`` (label_index, features), save it and return the reloaded models."""
     fitted = {}
     for kind in kinds:
         model = fit_classifier(vectors, CLASSIFIERS[kind](), labels=labels)
         model.write().save(paths[kind])
-        fitted[kind] = model
+        fitted[kind] = PipelineModel.load(paths[kind])
     return fitted
 
 

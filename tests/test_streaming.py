@@ -7,7 +7,8 @@ import tempfile
 
 import pytest
 
-from chirpml.plans.training import train_models
+from chirpml.operators.features import FeatureSettings
+from chirpml.plans.training import load_models, train_models
 from chirpml.sources.schemas import LIVE_STATUS
 from chirpml.sources.topics import decode_records
 from chirpml.streaming import feed as live
@@ -113,3 +114,30 @@ def test_class_totals_sum_to_kept_rows(spark, feed_and_models, tmp_folder):
     totals = {r["class_name"]: r["posts"] for r in live.latest_totals(spark, f"{tmp_folder}/totals").collect()}
     assert sum(totals.values()) == 12
     assert set(totals) <= {"negative", "positive"}
+
+
+def test_posts_are_scored_with_lemmas_exactly_once_across_restarts(spark, feed_and_models, tmp_folder):
+    feed_dir, _ = feed_and_models
+    forms = [("loves", "love", "VERB"), ("hates", "hate", "VERB"), ("days", "day", "NOUN"), ("day", "days", "ADJ")]
+    spark.createDataFrame(forms, "form string, lemma string, pos string").write.parquet(f"{tmp_folder}/lexicon")
+    sheet = spark.createDataFrame(SEPARABLE, "id string, label double, tweet string")
+    train_models(sheet, f"{tmp_folder}/m", ("nb",), FeatureSettings(lexicon_path=f"{tmp_folder}/lexicon"))
+    models = load_models(f"{tmp_folder}/m", ("nb",))
+    out, checkpoint = f"{tmp_folder}/out", f"{tmp_folder}/cp"
+
+    def start(checkpoint, **trigger):
+        posts = live.english_posts(live.read_feed(spark, f"{feed_dir}/*", files_per_batch=1))
+        return live.publish_batches(posts, models, "nb", out, checkpoint, trigger)
+
+    first = start(checkpoint, processingTime="1 second")
+    while first.lastProgress is None:
+        first.awaitTermination(0.2)
+    first.stop()
+    start(checkpoint, availableNow=True).awaitTermination()
+    posts = live.english_posts(spark.read.schema(LIVE_STATUS).parquet(f"{feed_dir}/*"))
+    expected = sorted(models.score(posts, "nb").select("id", "cleanedTweet", "prediction").collect())
+    columns = ["tweetId", "cleanedTweet", "prediction"]
+    assert sorted(live.published_messages(spark, out).select(columns).collect()) == expected
+    # a lost record of progress replays every batch, which adds nothing
+    start(f"{tmp_folder}/lost", availableNow=True).awaitTermination()
+    assert sorted(live.published_messages(spark, out).select(columns).collect()) == expected
