@@ -265,6 +265,16 @@ def report_against_answers(spark: SparkSession, folder: str) -> DataFrame:
     return _report_against_answers(spark, folder, "nb", "report")
 
 
+def retrain_with_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the abuse sheet, then again once the test sheet has answers; the report that is current then."""
+    from chirpml.plans.sentiment import answered_posts, train_abuse_model
+
+    models = new_work_folder(spark, "retrained")
+    train_abuse_model(hate_train(spark, folder), models)
+    answered = answered_posts(hate_test(spark, folder), table(spark, folder, "hate_truth"))
+    return train_abuse_model(hate_train(spark, folder), models, answered)
+
+
 def score_test_sheet_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write every test post with its prediction as a headerless CSV folder; read it back."""
     models = _full_models(spark, folder, "lr")
