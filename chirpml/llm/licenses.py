@@ -1,15 +1,14 @@
 """Licence detection: exact short phrases, and whole notices found through their rarest words.
 
-The notices (``NOTICES``) are indexed by word and position.  A text's rarest
-licence words, by document frequency over the corpus, are looked up; occurrences
-that agree on where the notice would start vote for it.  A notice is reported
-when its key phrase follows in the same text and enough of its words are in place.
+A notice (``NOTICES``) is reported when its key phrase is in the text and enough of
+its words are in place.  Its rarest words, by document frequency over the corpus,
+say where it could start.  So many of them are looked up that a notice with enough
+words in place has one of them in place: frequencies change the work, not the result.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +36,7 @@ NOTICES = (
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 )
 
-#: Rare words looked up per text, and the share of a notice's words that must be in place.
-LOOKED_UP = 8
+#: The share of a notice's words that must be in place.
 LEAST_SHARE = 0.6
 
 #: Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
@@ -74,33 +72,33 @@ def document_frequencies(docs: DataFrame, text_column: str = "text") -> dict[byt
 
 
 class NoticeIndex:
-    """Postings of the notices' words, with the words ranked from rare to frequent."""
+    """The notices, each with the positions of the rare words that are looked up for it."""
 
     def __init__(self, frequencies: dict[bytes, int]):
-        self.rarity = {w: -math.log1p(frequencies.get(w, 0)) for w in VOCABULARY}
-        self.notices = [(label, key, words_of(notice)) for label, key, notice in NOTICES]
-        self.postings = defaultdict(list)
-        for n, (_, _, notice) in enumerate(self.notices):
-            for position, word in enumerate(notice):
-                self.postings[word].append((n, position))
+        self.notices = []
+        for label, key, text in NOTICES:
+            notice = words_of(text)
+            ranked = sorted(range(len(notice)), key=lambda p: (frequencies.get(notice[p], 0), p))
+            # one more than the words that may be missing
+            looked_up = sum(n / len(notice) >= LEAST_SHARE for n in range(1, len(notice) + 1))
+            self.notices.append((label, b" " + key.encode() + b" ", notice, ranked[:looked_up]))
 
     def matches(self, words: list[bytes], joined: bytes) -> dict[str, float]:
         """Label: share of the notice's words found in place, for the notices that the text carries."""
-        rare = sorted(VOCABULARY.intersection(words), key=lambda w: (-self.rarity[w], w))[:LOOKED_UP]
         found: dict[str, float] = {}
-        if not rare or not any(b" " + key.encode() + b" " in joined for _, key, _ in self.notices):
+        named = [(label, notice, rare) for label, key, notice, rare in self.notices if key in joined]
+        if not named:
             return found
-        chosen, votes = set(rare), Counter()
+        positions = defaultdict(list)
         for at, word in enumerate(words):
-            if word in chosen:
-                votes.update((n, at - position) for n, position in self.postings[word])
-        for (n, start), _ in votes.items():
-            label, key, notice = self.notices[n]
-            here = words[max(start, 0) : start + len(notice)]
-            shifted = notice[max(-start, 0) :]
-            share = sum(a == b for a, b in zip(here, shifted)) / len(notice)
-            if share >= LEAST_SHARE and share > found.get(label, 0) and b" " + key.encode() + b" " in joined:
-                found[label] = share
+            if word in VOCABULARY:
+                positions[word].append(at)
+        for label, notice, rare in named:
+            for start in {at - p for p in rare for at in positions.get(notice[p], ())}:
+                here = words[max(start, 0) : start + len(notice)]
+                share = sum(a == b for a, b in zip(here, notice[max(-start, 0) :])) / len(notice)
+                if share >= LEAST_SHARE and share > found.get(label, 0):
+                    found[label] = share
         return found
 
 

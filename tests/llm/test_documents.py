@@ -41,6 +41,15 @@ def test_licences(spark, documents, no_documents):
     assert licenses.scan(documents).count() == documents.count() and licenses.scan(no_documents).count() == 0
 
 
+def test_notices_do_not_hide_each_other():
+    words = licenses.words_of(" and ".join(notice for _, _, notice in licenses.NOTICES))
+    joined = b" " + b" ".join(words) + b" "
+    everything = {label: 1.0 for label, _, _ in licenses.NOTICES}
+    common = {w: 1000 for w in licenses.words_of("all rights reserved gnu general public license version 3")}
+    for frequencies in ({}, common):
+        assert licenses.NoticeIndex(frequencies).matches(words, joined) == everything
+
+
 def test_languages_on_held_out_documents(spark, small, documents, no_documents):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     held_out = F.col("doc_id") % 4 == 0
