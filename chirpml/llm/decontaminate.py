@@ -1,19 +1,12 @@
 """Benchmark decontamination: documents that hold a benchmark item, exactly or with some words edited.
 
-Edit distance is turned into Hamming distance: a random walk over an item's words
-repeats or advances each word by a random bit that depends on the word and the
-step, so two texts that differ by few edits soon walk in step again.  Equal words
-at a few sampled steps are then a hash for similar texts.  Windows of a document
-as long as an item are hashed like the item, several times over, and those that
-agree at least once are confirmed by their exact edit distance.
-
-A window needs hashing only where it shares a run of words with the item: an item
-of n words with at most k edits keeps an unbroken run of (n - k) / (k + 1) words.
+An item of n words with at most k edits keeps an unbroken run of (n - k) / (k + 1)
+words, so only the surroundings of such runs are looked at.  Those that hold at
+least n - k of the item's words are settled by their exact edit distance.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -22,16 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpml.llm.common import ROWS_AT_ONCE, arrow_schema, ddl, gram_hashes, mixed, range_hashes, record_batch, word_ranges
+from chirpml.llm.common import ROWS_AT_ONCE, arrow_schema, ddl, gram_hashes, range_hashes, record_batch, word_ranges
 from chirpml.llm.licenses import LETTERS
 
-#: Sampled steps per hash, the share of steps at which similar walks may differ, and
-#: the chance to find a pair that differs so much; they set the number of repetitions.
-SAMPLES = 2
-DIFFERING = 0.5
-RECALL = 0.999
-REPETITIONS = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - DIFFERING) ** SAMPLES))
-
 #: Items with fewer words say too little to be looked for.
 LEAST_WORDS = 5
 
@@ -67,7 +53,7 @@ def edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 
 
 class Items:
-    """One block of benchmark items, indexed by their runs of words and their walk hashes."""
+    """One block of benchmark items, indexed by their runs of words."""
 
     def __init__(self, rows: Iterable[tuple[int, str]], percent: int):
         found = [(item_id, words_of(text)) for item_id, text in rows]
@@ -88,10 +74,6 @@ class Items:
             items = np.repeat(own, [len(g) for g in grams])[order]
             offsets = np.concatenate([np.arange(len(g)) for g in grams])[order]
             self.seeds[int(n)] = maybe, keys[order], items, offsets
-        padded = np.zeros((len(found), self.lengths.max(initial=0)), np.uint64)
-        for row, words in zip(padded, self.words):
-            row[: len(words)] = words
-        self.hashes = walk_hashes(padded, self.lengths)
 
     def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(item, start) of each item-sized window that shares a long enough run with the item, in place."""
@@ -107,44 +89,28 @@ class Items:
 
     def search(self, texts: list[tuple[int, str]]) -> Iterator[tuple]:
         """The closest occurrence of each item in each document."""
-        docs = [(doc_id, words_of(text)) for doc_id, text in texts]
-        places = [(d, i, s) for d, (_, words) in enumerate(docs) for i, s in zip(*self.windows(words))]
-        if not places:
-            return
-        doc, item, start = np.array(places).T
-        cut_out = np.zeros((len(places), self.lengths[item].max()), np.uint64)
-        for row, d, i, s in zip(cut_out, doc, item, start):
-            part = docs[d][1][max(s, 0) : s + self.lengths[i]]
-            row[: len(part)] = part
-        alike = (walk_hashes(cut_out, self.lengths[item]) == self.hashes[item]).any(axis=1)
-        best: dict[tuple, tuple] = {}
-        for d, i, s in zip(doc[alike], item[alike], start[alike]):
-            slack, length = int(self.allowed[i]), int(self.lengths[i])
-            low = max(int(s) - slack, 0)
-            distance, first, end = edits(self.words[i], docs[d][1][low : s + length + slack])
-            if distance <= slack:
-                key, found = (int(d), int(i)), (distance, low + first, end - first)
-                best[key] = min(best.get(key, found), found)
-        for (d, i), (distance, first, length) in best.items():
-            yield docs[d][0], self.ids[i], first, length, distance
-
-
-def walk_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``REPETITIONS`` hashes for each row of word hashes, of which the first ``lengths`` count."""
-    rows, repetition = np.arange(len(words))[:, None], np.arange(REPETITIONS, dtype=np.uint64)[None]
-    at = np.zeros((len(words), REPETITIONS), np.int64)
-    total = np.zeros((len(words), REPETITIONS), np.uint64)
-    if not len(words):
-        return total
-    # the same share of the way is sampled for every length
-    draws = np.random.default_rng(0).random((SAMPLES, REPETITIONS))
-    steps = (draws[:, None, :] * (2 * lengths[None, :, None])).astype(np.int64)
-    for step in range(2 * int(lengths.max())):
-        here = np.where(at < lengths[:, None], words[rows, np.minimum(at, words.shape[1] - 1)], np.uint64(0))
-        for k in range(SAMPLES):
-            total += np.where(steps[k] == step, mixed(here + np.uint64(k + 1)), np.uint64(0))
-        at += (mixed(here ^ mixed(repetition * np.uint64(1 << 20) + np.uint64(step + 1))) & np.uint64(1)).astype(np.int64)
-    return total
+        for doc_id, text in texts:
+            words = words_of(text)
+            items, starts = self.windows(words)
+            for i, own in zip(*np.unique(items, return_index=True)):
+                own_starts = starts[own : np.searchsorted(items, i, "right")]
+                if found := closest(self.words[i], int(self.allowed[i]), own_starts, words):
+                    distance, first, length = found
+                    yield doc_id, self.ids[i], first, length, distance
+
+
+def closest(item: np.ndarray, allowed: int, starts: np.ndarray, words: np.ndarray) -> tuple[int, int, int] | None:
+    """(edits, first word, number of words) of the part closest to ``item`` that starts near one of the sorted ``starts``."""
+    lows, ends = np.maximum(starts - allowed, 0), starts + len(item) + allowed
+    apart = np.flatnonzero(lows[1:] > ends[:-1])
+    found = []
+    for low, end in zip(lows[np.concatenate(([0], apart + 1))].tolist(), ends[np.concatenate((apart, [-1]))].tolist()):
+        part = words[low:end]
+        if np.isin(item, part).sum() >= len(item) - allowed:
+            distance, first, last = edits(item, part)
+            if distance <= allowed:
+                found.append((distance, low + first, last - first))
+    return min(found, default=None)
 
 
 def blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:

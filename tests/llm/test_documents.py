@@ -81,6 +81,21 @@ def test_edited_benchmark_items_are_found(spark, documents, no_documents):
     assert decontaminate.find_items(no_documents, benchmark).count() == 0
 
 
+def test_long_items_are_found_at_the_limit_of_edits(spark):
+    items, docs = [], []
+    for k in range(40):
+        item = prose(100 + k, 600).split()
+        edited = list(item)
+        for at in random.Random(k).sample(range(600), 120):
+            edited[at] = "edited"
+        items.append((k, " ".join(item)))
+        docs.append((k, f"{prose(200 + k, 50)} {' '.join(edited)} {prose(300 + k, 50)}"))
+    tables = [spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")]
+    found = decontaminate.find_items(*tables).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(40)}
+    assert all(100 < r["edits"] <= 120 for r in found)
+
+
 def test_toxic_chain(spark, documents, no_documents):
     # Made-up insults stand for toxic language.
     rows = [(k, prose(k, 40) + (" blockhead nitwit" if k % 4 == 0 else ""), int(k % 4 == 0), int(k % 8 == 0)) for k in range(200)]
