@@ -7,32 +7,59 @@ least n - k of the item's words are settled by their exact edit distance.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpml.llm.common import ROWS_AT_ONCE, arrow_schema, ddl, gram_hashes, range_hashes, record_batch, word_ranges
-from chirpml.llm.licenses import LETTERS
-
-#: Items with fewer words say too little to be looked for.
-LEAST_WORDS = 5
+from chirpml.llm.common import ROWS_AT_ONCE, arrow_schema, ddl, gram_hashes, range_hashes, record_batch
 
 #: Characters of items searched for in one pass over the documents.
 BLOCK_CHARACTERS = 4_000_000
 
 MATCHES = {"doc_id": "long", "item_id": "long", "first_word": "long", "n_words": "long", "edits": "long"}
 
-SPACE = LETTERS[0]
+#: First and last characters of scripts written without spaces between words.
+UNSPACED = (
+    (0x0E00, 0x0EFF),  # Thai, Lao
+    (0x1000, 0x109F),  # Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x19DF),  # Tai Le, New Tai Lue
+    (0x1A20, 0x1AAF),  # Tai Tham
+    (0x3005, 0x312F),  # Hiragana, Katakana, Bopomofo
+    (0x31A0, 0x31FF),
+    (0x3400, 0x4DBF),  # Han
+    (0x4E00, 0x9FFF),
+    (0xA000, 0xA48F),  # Yi
+    (0xA9E0, 0xA9FF),  # Myanmar
+    (0xAA60, 0xAADF),  # Myanmar, Tai Viet
+    (0xF900, 0xFAFF),  # Han
+    (0xFF66, 0xFF9F),  # Katakana
+    (0x1AFF0, 0x1B16F),  # Hiragana, Katakana
+    (0x20000, 0x3FFFF),  # Han
+)
+
+
+@cache
+def kinds() -> np.ndarray:
+    """For each character: 1 if it is part of a word, 2 if it is a word alone, 0 if it is in none."""
+    found = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(sys.maxunicode + 1)], np.int8)
+    for first, last in UNSPACED:
+        found[first : last + 1] *= 2
+    return found
 
 
 def words_of(text: str | None) -> np.ndarray:
-    """A hash per lower-cased word (run of letters or digits)."""
-    data = np.frombuffer((text or "").lower().encode().translate(LETTERS), np.uint8)
-    return range_hashes(data, *word_ranges(data != SPACE))
+    """A hash per lower-cased word: a run of letters or digits, or one character of a script without spaces."""
+    data = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
+    kind = np.concatenate(([0], kinds()[data], [0]))
+    edge = (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+    return range_hashes(data, np.flatnonzero(edge[:-1] & (kind[1:-1] > 0)), np.flatnonzero(edge[1:] & (kind[1:-1] > 0)) + 1)
 
 
 def edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -57,7 +84,7 @@ class Items:
 
     def __init__(self, rows: Iterable[tuple[int, str]], percent: int):
         found = [(item_id, words_of(text)) for item_id, text in rows]
-        found = [(item_id, words) for item_id, words in found if len(words) >= LEAST_WORDS]
+        found = [(item_id, words) for item_id, words in found if len(words)]
         self.ids = [item_id for item_id, _ in found]
         self.words = [words for _, words in found]
         self.lengths = np.array([len(w) for w in self.words], np.int64)
@@ -137,8 +164,9 @@ def find_items(
     An item (item_id, text) is held if some part of the document differs from it by
     at most (100 - ``percent``) % of the item's words, counting inserted, deleted
     and replaced words; the closest part is returned.  Case and punctuation do
-    not count.  Null texts hold nothing; null, empty and very short items are
-    held by nothing.  Repeated rows give repeated rows.
+    not count.  So items of fewer words than one edit needs (5 by default) are
+    held where they stand word for word.  Scripts without spaces are compared by
+    character.  Null texts hold nothing; items without words are held by nothing.  Repeated rows give repeated rows.
     """
     texts = docs.select(F.col(id_column).cast("long"), text_column)
     schema = arrow_schema(MATCHES)

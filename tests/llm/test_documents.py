@@ -90,12 +90,29 @@ def test_long_items_are_found_at_the_limit_of_edits(spark):
             edited[at] = "edited"
         items.append((k, " ".join(item)))
         docs.append((k, f"{prose(200 + k, 50)} {' '.join(edited)} {prose(300 + k, 50)}"))
-    tables = [spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")]
-    found = decontaminate.find_items(*tables).collect()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(40)}
     assert all(100 < r["edits"] <= 120 for r in found)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = {1: "Red kite", 2: "地球から月までの距離は何キロですか。", 3: "Zebra", 4: "...", 5: "เมืองหลวงของไทย", 6: "où—là"}
+    docs = {
+        1: "a red, KITE flies",
+        2: "red paper kite, zebras",
+        3: "問題:「地球から月までの距離は何キロですか」と答え",
+        4: "地球から月への距離は何キロですか",
+        5: "地球は丸いです",
+        6: "คำถาม เมืองหลวงของไทย คือ",
+        7: "Où, là…",
+    }
+    texts = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in decontaminate.find_items(texts, benchmark).collect()}
+    assert found == {(1, 1): 0, (3, 2): 0, (4, 2): 2, (6, 5): 0, (7, 6): 0}
+
+
 def test_toxic_chain(spark, documents, no_documents):
     # Made-up insults stand for toxic language.
     rows = [(k, prose(k, 40) + (" blockhead nitwit" if k % 4 == 0 else ""), int(k % 4 == 0), int(k % 8 == 0)) for k in range(200)]
