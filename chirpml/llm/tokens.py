@@ -22,8 +22,8 @@ class WordTokenizer:
 
     Such a tokenizer treats the pieces between white space alike wherever they
     stand, so ids are looked up by word; unknown words go through the library's
-    own normalizer, splitter and model.  Special tokens' strings in a text are
-    ordinary text.  ``path`` must be readable wherever texts are encoded.
+    own normalizer, splitter and model.  Texts that hold an added token, such as
+    the mark for the end of a text, go through the library whole.  ``path`` must be readable wherever texts are encoded.
     """
 
     def __init__(self, path: str):
@@ -35,6 +35,9 @@ class WordTokenizer:
 
     def load(self) -> None:
         self.tokenizer = Tokenizer.from_file(self.path)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [t.content for t in added if not t.normalized]
+        self.added_normal = [self.normal(t.content) for t in added if t.normalized]
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.letters = str.maketrans({chr(c): self.seen(chr(c))[0] for c in range(0xDF, 0x130) if chr(c).isalpha()})
@@ -42,6 +45,8 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         if self.tokenizer is None:
             self.load()
+        if self.holds_added(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = re.split("[\t-\r ]+", text) if SEPARATORS.search(text) else text.split()
         known = self.words
         try:
@@ -55,12 +60,21 @@ class WordTokenizer:
                     known[word] = b"".join(map(self.part, self.split(word)))
             return b"".join([known[w] for w in words])
 
+    def holds_added(self, text: str) -> bool:
+        """Whether an added token may be in the text, or in its normal form where the token is looked for there."""
+        if any(token in text for token in self.added):
+            return True
+        return bool(self.added_normal) and any(map(self.normal(text).__contains__, self.added_normal))
+
+    def normal(self, text: str) -> str:
+        return self.tokenizer.normalizer.normalize_str(text)
+
     def split(self, word: str) -> list[str]:
         """The parts that the tokenizer's model sees."""
         if plain := PLAIN.fullmatch(word):
             letters = plain[1].lower()
             return [letters if letters.isascii() else letters.translate(self.letters), *filter(None, plain.groups()[1:])]
-        return self.seen(self.tokenizer.normalizer.normalize_str(word))
+        return self.seen(self.normal(word))
 
     def seen(self, normal: str) -> list[str]:
         return [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]

@@ -9,9 +9,10 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from chirpml.llm import chat, decontaminate, language_id, licenses, packing, quality, toxicity
+from chirpml.llm.tokens import WordTokenizer
 from tests.llm.conftest import prose
 
 
@@ -148,6 +149,21 @@ def test_packing_is_a_round_trip(documents, no_documents):
     assert packing.pack(no_documents, path).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_added_tokens_in_a_text_keep_their_ids(tmp_path):
+    # Made-up texts that hold a tokenizer's own marks.
+    texts = ["one<|endoftext|>Two", "<|startoftext|> three <|ENDOFTEXT|>", "a <Mark>b", "a <mark> b", "plain text"]
+    own = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    more = Tokenizer.from_file(own)
+    more.add_tokens([AddedToken("<mark>", normalized=True)])
+    more.save(str(tmp_path / "more.json"))
+    for path in (own, str(tmp_path / "more.json")):
+        tokenizer, encoder = Tokenizer.from_file(path), WordTokenizer(path)
+        for text in texts:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids
+
+
 def test_packing_plan_wastes_little():
     histogram = np.bincount(np.random.default_rng(0).integers(1, 256, 20_000), minlength=257)
     used, windows = np.zeros(257, int), 0
