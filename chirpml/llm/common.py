@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -12,6 +13,11 @@ from pyspark.sql.types import StructType
 
 from chirpml.session import new_work_folder, shared_folder
 
+#: Bytes of a text split into words at once.
+TEXT_PART = 2**20
+
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
 #: Documents turned into Python objects at once, so a task holds few long texts.
 ROWS_AT_ONCE = 256
 
@@ -95,6 +101,26 @@ def document_key(id_column: str) -> Column:
     return F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
 
 
+def word_lists(text: str | None, size: int) -> Iterator[list[bytes]]:
+    """The words of a text in lists of bounded length: each run of ``size`` words is in exactly one.
+
+    Words are lower-cased (A-Z) and stand between ASCII white space.  A text of
+    fewer words makes one list, and one without words none.
+    """
+    data = (text or "").encode().lower()
+    start, words, told = 0, [], False
+    while start < len(data):
+        gap = WHITE_SPACE.search(data, start + TEXT_PART)
+        end = gap.start() if gap else len(data)
+        words += data[start:end].split()
+        start = end
+        if len(words) >= size:
+            yield words
+            words, told = words[len(words) - size + 1 :], True
+    if words and not told:
+        yield words
+
+
 #: Multiplier of the polynomial hash (odd, so it has an inverse modulo 2**64).
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)

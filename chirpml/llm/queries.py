@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from chirpml.llm import (
     chat,
     decontaminate,
+    fill_middle,
     language_id,
     licenses,
     line_dedup,
     near_dup,
     packing,
     quality,
+    simhash,
     substring_dedup,
     toxicity,
+    vector_codes,
 )
+from chirpml.llm.common import cut
+from chirpml.operators.joins import lookup
 from chirpml.session import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -109,3 +114,30 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 50 bytes and more that an earlier one holds."""
     kept = substring_dedup.remove_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints over 4-word shingles differ in at most 4 bits."""
+    return simhash.similar_documents(table(spark, folder, "documents"), size=4, radius=4)
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and rebuilt from it."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    restored = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector as eight codebook numbers, with its error and that of all vectors with its label."""
+    vectors = table(spark, folder, "embeddings")
+    books = vector_codes.learn(vectors)
+    coded = cut(vector_codes.encode(vectors, books, keep=("label",)).withColumn("group", F.struct("label")))
+    totals = cut(coded.groupBy("group").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("members")))
+    return lookup(coded, totals, "group").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")
+    )
