@@ -3,28 +3,31 @@
 The majority class's rows are replaced by k centres, where k is usually the
 size of the minority class.  As k grows with the rows, one k-means model over
 all of them would cost the square of the input.  Instead the distinct vectors
-are split into parts of a bounded size, first by a coarse k-means, then, where
-a coarse cluster is too large, by hash.  The parts share k by their numbers of
-distinct vectors and find their centres side by side.  Centres stay in a table.
+are split into neighbourhoods of a bounded size, which share k by their numbers
+of distinct vectors and find their centres side by side.  A neighbourhood that
+is still too large is split around a few of its own vectors, those with the
+least hashes.  So centres depend on the vectors and the seed, and neither on the
+order of rows nor on the number of partitions.  Centres stay in a table.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirpml.operators.joins import lookup
 from chirpml.session import new_work_folder
 
-#: Distinct vectors in a part, on average; a part's work grows with the square of this.
+#: Distinct vectors in a part at most; a part's work grows with the square of this.
 PART_SIZE = 2000
-#: Coarse clusters at most.
-COARSE_CLUSTERS = 64
+#: Vectors around which a part that is too large is split.
+PIVOTS = 16
 
 
 def nearest_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
@@ -51,17 +54,28 @@ def nearest_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int, ma
     return centres.clip(points.min(axis=0), points.max(axis=0))  # a mean may be off by a rounding error
 
 
-def split_in_parts(points: DataFrame, part_size: int, seed: int) -> DataFrame:
-    """``points`` (distinct ``features``, ``weight``) with ``cluster`` and ``piece``, which together name a part."""
-    clusters = min(COARSE_CLUSTERS, math.ceil(points.count() / part_size))
-    if clusters <= 1:
-        return points.withColumns({"cluster": F.lit(0), "piece": F.lit(0).cast("long")})
-    vectors = points.withColumn("v", array_to_vector("features"))
-    coarse = KMeans(k=clusters, maxIter=10, seed=seed, featuresCol="v", weightCol="weight", predictionCol="cluster")
-    placed = coarse.fit(vectors).transform(vectors).drop("v")
-    pieces = placed.groupBy("cluster").agg(F.ceil(F.count("*") / part_size).alias("pieces"))
-    piece = F.pmod(F.xxhash64("features"), F.col("pieces"))
-    return placed.join(pieces, "cluster").withColumn("piece", piece).drop("pieces")
+def split_in_parts(points: DataFrame, part_size: int, seed: int, work: str) -> DataFrame:
+    """``points`` (distinct ``features``, ``weight``) with ``part``, the name of a neighbourhood of at most ``part_size``."""
+    spark = points.sparkSession
+    rows, finished = points.withColumn("part", F.lit("")), []
+    for level in count():
+        rows.write.parquet(f"{work}/level-{level}")
+        rows = spark.read.parquet(f"{work}/level-{level}")
+        sizes = rows.groupBy("part").agg(F.count("*").alias("members"))
+        by_hash = Window.partitionBy("part").orderBy(F.xxhash64("features", F.lit(seed)), "features")
+        least = rows.withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= PIVOTS)
+        pivots = least.groupBy("part").agg(F.array_sort(F.collect_list("features")).alias("pivots"))
+        pivots.join(sizes.where(F.col("members") > part_size), "part").write.parquet(f"{work}/pivots-{level}")
+        pivots = spark.read.parquet(f"{work}/pivots-{level}")
+        if pivots.isEmpty():
+            return reduce(DataFrame.unionByName, [*finished, rows])
+        finished.append(rows.join(pivots, "part", "left_anti"))
+        distances = F.transform("pivots", lambda p: F.aggregate(
+            F.zip_with("features", p, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, d: total + d
+        ))
+        nearest = F.hex(F.array_position(distances, F.array_min(distances)) - 1)
+        split = lookup(rows, pivots, "part").where("pivots is not null")
+        rows = split.withColumn("part", F.concat("part", nearest)).drop("pivots")
 
 
 def kmeans_centres(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 30, part_size: int = PART_SIZE) -> DataFrame:
@@ -69,17 +83,16 @@ def kmeans_centres(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 3
     spark = vectors.sparkSession
     work = new_work_folder(spark, "centres")
     vectors.groupBy("features").agg(F.count("*").cast("double").alias("weight")).write.parquet(f"{work}/points")
-    split_in_parts(spark.read.parquet(f"{work}/points"), part_size, seed).write.parquet(f"{work}/parts")
-    points = spark.read.parquet(f"{work}/parts")
+    points = split_in_parts(spark.read.parquet(f"{work}/points"), part_size, seed, work)
     # One row per part.  Rounding the running total makes the shares add up to k.
-    before = Window.orderBy("cluster", "piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sizes = points.groupBy("cluster", "piece").agg(F.count("*").alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = points.groupBy("part").agg(F.count("*").alias("size"))
     reached = sizes.withColumn("reached", F.sum("size").over(before))
     total = points.count()
     k = min(k, total)
     share = F.expr(f"cast(reached as decimal(38, 0)) * {k} div {max(total, 1)}")
     earlier = F.expr(f"cast(reached - size as decimal(38, 0)) * {k} div {max(total, 1)}")
-    shares = reached.select("cluster", "piece", (share - earlier).alias("share")).where("share > 0")
+    shares = reached.select("part", (share - earlier).alias("share")).where("share > 0")
 
     def centres(part: pd.DataFrame) -> pd.DataFrame:
         features = np.stack(part["features"])
@@ -87,7 +100,7 @@ def kmeans_centres(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 3
         found = nearest_means(features[order], part["weight"].to_numpy()[order], int(part["share"].iloc[0]), seed, max_iter)
         return pd.DataFrame({"features": list(found)})
 
-    parts = points.join(shares, ["cluster", "piece"]).groupBy("cluster", "piece")
+    parts = points.join(shares, "part").groupBy("part")
     parts.applyInPandas(centres, "features array<double>").write.parquet(f"{work}/centres")
     return spark.read.parquet(f"{work}/centres")
 

@@ -85,6 +85,21 @@ def test_parts_share_the_centres_exactly(spark):
     assert kmeans_centres(df, 5000, part_size=25).count() == 601
 
 
+def test_centres_do_not_depend_on_partitions(spark):
+    grid = [((i * 7919) % 10007 / 10, (i * 104729) % 4999 / 10) for i in range(3000)]
+    rows = [([x, y],) for x, y in [*grid, *grid[:900]]]
+    found = []
+    for partitions in ("4", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            df = spark.createDataFrame(rows, "features array<double>").repartition(int(partitions))
+            found.append(sorted(tuple(r["features"]) for r in kmeans_centres(df, 150).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
+        rows.reverse()
+    assert found[0] == found[1] and len(set(found[0])) == 150
+
+
 PAIRS = [(0.0, 0.0), (0.0, 4.0), (2.0, 4.0), (4.0, 4.0), (4.0, 4.0)]
 
 
