@@ -15,9 +15,12 @@ def lookup(rows: DataFrame, values: DataFrame, key: str, members: str = "members
     The column ``members`` of ``values`` says how many rows have the key; it is
     not returned.  Common keys are looked up in a broadcast table of fewer than
     ``COMMON_PART`` rows where their rows are, so only the others are exchanged.
-    Both inputs are read twice: hand in stored tables.
+    ``values`` is read several times, so hand in a stored table.
     """
-    total = values.agg(F.sum(members)).first()[0] or 0
-    common = F.broadcast(values.where(F.col(members) > total / COMMON_PART).drop(members))
-    others = rows.join(common.select(key), key, "left_anti").join(values.drop(members), key, "left")
-    return rows.join(common, key).unionByName(others)
+    total, others = values.agg(F.sum(members)).first()[0] or 0, values.drop(members)
+    common = values.where(F.col(members) > total / COMMON_PART).drop(members)
+    if common.isEmpty():
+        return rows.join(others, key, "left")
+    common = F.broadcast(common)
+    rest = rows.join(common.select(key), key, "left_anti").join(others, key, "left")
+    return rows.join(common, key).unionByName(rest)

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpml.session import broadcast_if_small
+from chirpml.operators.joins import lookup
+from chirpml.session import broadcast_if_small, stored
 
 # When a form has lemmas under several parts of speech, the first part of
 # speech in this order wins; remaining ties go to the smallest lemma.
@@ -81,20 +82,22 @@ def text_key(c: Column | str) -> Column:
     return F.unhex(F.md5(col))
 
 
-def lemmatize_distinct(df: DataFrame, id_cols: list[str], text_col: str, lemmas: DataFrame, out_col: str) -> DataFrame:
+def lemmatize_distinct(df: DataFrame, id_cols: list[str], text_col: str, lemmas: DataFrame, out_col: str,
+                       repeats: str | None = None) -> DataFrame:
     """Distinct ``(id_cols, text_col)`` rows with ``out_col``: each word replaced by its lemma.
 
     Texts are keyed by a 128-bit digest, so token rows carry a few bytes of
     key instead of the whole text; the regroup runs on the partitioning of
     the de-duplication and the text is joined back once.  Words missing
     from the lexicon stay as they are; a text without words stays empty;
-    the result has as many words as the text.
+    the result has as many words as the text.  ``repeats`` names a column for the
+    number of rows that were equal.
     """
     keys = [*id_cols, "__key"]
     texts = (
         df.select(*id_cols, text_col)
         .groupBy(*id_cols, text_key(text_col).alias("__key"))
-        .agg(F.first(text_col).alias(text_col))
+        .agg(F.first(text_col).alias(text_col), F.count("*").alias("__repeats"))
     )
     tokens = texts.select(*keys, F.posexplode_outer(_words(F.col(text_col))).alias("token_no", "token"))
     looked_up = tokens.join(
@@ -106,14 +109,20 @@ def lemmatize_distinct(df: DataFrame, id_cols: list[str], text_col: str, lemmas:
             " ",
         ).alias(out_col)
     )
-    return texts.join(regrouped, keys).select(*id_cols, text_col, out_col)
+    more = [F.col("__repeats").alias(repeats)] if repeats else []
+    return texts.join(regrouped, keys).select(*id_cols, text_col, out_col, *more)
 
 
 def lemmatize_column(df: DataFrame, text_col: str, out_col: str, lemmas: DataFrame) -> DataFrame:
-    """``df`` with ``out_col`` set to the lemmatized ``text_col`` (a cleaned text)."""
-    mapped = lemmatize_distinct(df, [], text_col, lemmas, "__lemmas").select(
-        text_key(text_col).alias("__key"), "__lemmas"
+    """``df`` with ``out_col`` set to the lemmatized ``text_col`` (a cleaned text).
+
+    The lemmas of the distinct texts are written to the shared folder.  A text that
+    many rows repeat is looked up where these rows are, so they never meet in one task.
+    """
+    mapped = lemmatize_distinct(df, [], text_col, lemmas, "__lemmas", "__repeats").select(
+        text_key(text_col).alias("__key"), "__lemmas", "__repeats"
     )
-    joined = df.withColumn("__key", text_key(text_col)).join(mapped, "__key", "left")
+    mapped = stored(mapped, "lemmas")
+    joined = lookup(df.withColumn("__key", text_key(text_col)), mapped, "__key", "__repeats")
     others = [F.col(f"`{c}`") for c in df.columns if c != out_col]
     return joined.select(*others, F.col("__lemmas").alias(out_col))

@@ -33,6 +33,7 @@ from chirpml.operators.models import (
 from chirpml.operators.vocabulary import DEFAULT_VOCAB_SIZE, RankedVocabulary, ranked_vocabulary
 from chirpml.plans import sql_features as f
 from chirpml.plans import sql_text as q
+from chirpml.plans.scoring import join_answers
 from chirpml.plans.training import (
     BINARY_LABELS,
     ModelSet,
@@ -176,15 +177,15 @@ def _train_split_models(spark: SparkSession, folder: str, kinds: tuple[str, ...]
 
 
 def _scored_train_posts(spark: SparkSession, folder: str, kind: str) -> tuple[ModelSet, DataFrame]:
+    """The saved models and their predictions for all training rows, repeats included."""
     models = load_models(_train_split_models(spark, folder, (kind,)).folder, (kind,))
-    train_posts = training_rows(spark, folder).distinct()
-    return models, models.score(train_posts, kind)
+    return models, models.score(training_rows(spark, folder), kind)
 
 
 def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and reload Naive Bayes; its predictions for the training posts."""
     _, scored = _scored_train_posts(spark, folder, "nb")
-    return scored.select("id", "label", "prediction")
+    return scored.select("id", "label", "prediction").distinct()
 
 
 def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +197,7 @@ def naive_bayes_parameters(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and reload logistic regression; predictions and their probability."""
     _, scored = _scored_train_posts(spark, folder, "lr")
-    return scored.select("id", "label", "prediction", predicted_probability().alias("probability"))
+    return scored.select("id", "label", "prediction", predicted_probability().alias("probability")).dropDuplicates(["id"])
 
 
 def lr_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,11 +244,6 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     return models.score(hate_test(spark, folder), "nb").select("id", "prediction")
 
 
-def join_answers(answers: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Answer labels joined to ``(id, prediction)`` pairs on id; unmatched ids drop out."""
-    return answers.select("id", "label").join(predictions.select("id", "prediction"), "id", "inner")
-
-
 def _report_against_answers(spark: SparkSession, folder: str, kind: str, name: str) -> DataFrame:
     models = _full_models(spark, folder, kind)
     predictions = models.score(hate_test(spark, folder), kind)
@@ -272,7 +268,7 @@ def retrain_with_answers(spark: SparkSession, folder: str) -> DataFrame:
     models = new_work_folder(spark, "retrained")
     train_abuse_model(hate_train(spark, folder), models)
     answered = answered_posts(hate_test(spark, folder), table(spark, folder, "hate_truth"))
-    return train_abuse_model(hate_train(spark, folder), models, answered)
+    return train_abuse_model(hate_train(spark, folder), models, answered).drop("model")
 
 
 def score_test_sheet_to_csv(spark: SparkSession, folder: str) -> DataFrame:

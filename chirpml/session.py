@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast; larger ones are joined
-# with a shuffle (and adaptive execution handles skew).
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookup tables up to this many bytes, as Spark estimates them, are broadcast; larger
+# ones are joined with a shuffle (and adaptive execution handles skew).
+BROADCAST_MAX_BYTES = 64 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +49,18 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side proven to hold at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The size of ``df`` by the optimizer's estimate, which reads no data; huge where it knows nothing."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only for a side estimated at no more than ``max_bytes``."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder, and read from there."""
+    path = new_work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -1,27 +1,31 @@
 """A table holding the latest published prediction per post.
 
-Each merge unions the current table with a batch of decoded topic records and
-keeps, per ``tweetId``, the record that is latest by (publish time,
-partition, offset).  The choice is a ``max`` over a struct, so the merge is a
-single partial aggregation, associative and idempotent: replaying a batch,
-or merging batches in a different grouping, gives the same table.  Every
-merge writes a new, uniquely named version folder and then appends its
-number and folder to a small log, so a reader never sees a half-written
-version, a restarted job continues from the last complete one, and nothing
-is ever overwritten or deleted.
+For each batch of decoded topic records, the record that is latest by (publish
+time, partition, offset) is kept per ``tweetId``.  The choice is a ``max`` over a
+struct, a single partial aggregation that is associative and idempotent:
+replaying a batch, or merging batches in a different grouping, gives the same
+table.  So a merge only adds its batch's winners as a new version, and readers
+take the latest among the versions.  Now and then a version holds the whole
+table, and readers start from there.  A version is a uniquely named folder that
+counts once it is in the log, so a reader never sees a half-written one, a
+restarted job continues from the last complete one, and nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpml.functions.messages import decode_value
+from chirpml.streaming.batch_log import BatchLog
 
-TABLE_COLUMNS = ["tweetId", "prediction", "published_at", "partition", "offset"]
+TABLE = "tweetId bigint, prediction double, published_at timestamp, partition int, offset bigint"
+
+#: Every so many merges the whole table is written; a read opens at most so many versions.
+WHOLE_EVERY = 20
 
 
 class LatestPredictions:
@@ -30,30 +34,22 @@ class LatestPredictions:
     def __init__(self, folder: str, spark: SparkSession | None = None) -> None:
         self.folder = folder.rstrip("/")
         self.spark = spark or SparkSession.active()
-
-    def _log(self) -> str:
-        return f"{self.folder}/log"
+        self.log = BatchLog(self.spark, f"{self.folder}/log")
 
     def version(self) -> int:
         """Number of the last complete version (0 for an empty table)."""
-        return self._head()[0]
-
-    def _head(self) -> tuple[int, str | None]:
-        try:
-            log = self.spark.read.parquet(self._log())
-        except AnalysisException:
-            return 0, None
-        row = log.orderBy(F.desc("version")).select("version", "path").first()
-        return (0, None) if row is None else (int(row["version"]), row["path"])
+        return self.log.entries().agg(F.max("batch")).first()[0] or 0
 
     def read(self) -> DataFrame:
         """The current table: tweetId, prediction, published_at, partition, offset."""
-        v, path = self._head()
-        if v == 0:
-            return self.spark.createDataFrame(
-                [], "tweetId bigint, prediction double, published_at timestamp, partition int, offset bigint"
-            )
-        return self.spark.read.parquet(path)
+        return self._read(self.version())
+
+    def _read(self, version: int) -> DataFrame:
+        if version == 0:
+            return self.spark.createDataFrame([], TABLE)
+        whole = version - version % WHOLE_EVERY
+        paths = [r["attempt"] for r in self.log.entries().where(F.col("batch") >= whole).collect()]
+        return self.latest(self.spark.read.schema(TABLE).parquet(*paths))
 
     @staticmethod
     def candidates(records: DataFrame) -> DataFrame:
@@ -77,13 +73,14 @@ class LatestPredictions:
 
     def merge(self, records: DataFrame) -> int:
         """Merge a batch of topic records (raw or decoded); returns the new version."""
-        current = self.version()
-        merged = self.latest(self.read().unionByName(self.candidates(records)))
-        nxt = current + 1
-        path = f"{self.folder}/v{nxt}-{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(path)
-        self.spark.createDataFrame([(nxt, path)], "version int, path string").write.mode("append").parquet(self._log())
-        return nxt
+        before = self.version()
+        rows = self.candidates(records)
+        if (before + 1) % WHOLE_EVERY == 0:
+            rows = rows.unionByName(self._read(before))
+        path = f"{self.folder}/v{before + 1}-{uuid.uuid4().hex[:12]}"
+        self.latest(rows).write.parquet(path)
+        self.log.add(before + 1, path)
+        return before + 1
 
     def foreach_batch(self):
         """A ``foreachBatch`` function that merges each micro-batch of topic records."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from chirpml.operators.cleaner import TextCleaner
 from chirpml.operators.lemmas import lemma_map, sentence_tokens
@@ -39,3 +40,18 @@ def test_token_table_keeps_empty_texts_and_positions(spark):
     rows = sorted(tuple(r) for r in sentence_tokens(df, ["id"], "t").select("id", "sentence_no", "token_no", "token").collect())
     assert rows == [(1, 0, 0, "a"), (1, 0, 1, "b"), (1, 0, 2, "c"), (2, 0, 0, None),
                     (3, 0, 0, "x."), (3, 1, 1, "y"), (3, 1, 2, "z")]
+
+
+def test_a_text_on_half_of_all_rows_does_not_meet_in_one_task(spark, tmp_folder):
+    spark.createDataFrame([("dogs", "dog", "NOUN")], "form string, lemma string, pos string").write.parquet(f"{tmp_folder}/l")
+    text = F.when(F.col("id") % 2 == 0, "the dogs").otherwise(F.concat(F.lit("dogs "), F.col("id") % 1500))
+    posts = spark.range(0, 8000, 1, 8).withColumn("tweet", text)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stage = TextCleaner(inputCol="tweet", outputCol="clean", lexiconPath=f"{tmp_folder}/l")
+        found = stage.transform(posts).withColumn("task", F.spark_partition_id())
+        rows = found.where("clean = 'the dog'").groupBy("task").count().collect()
+        assert sum(r["count"] for r in rows) == 4000 and max(r["count"] for r in rows) <= 500
+        assert found.count() == 8000 and found.where("clean is null").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -128,17 +128,27 @@ def test_per_class_summary(spark):
     assert rows[4.0]["false_positive_rate"] == pytest.approx(2 / 3)
 
 
-def test_abuse_model_queries_obey_their_laws(spark, small):
+def test_abuse_model_queries_obey_their_laws(spark, small, tmp_folder):
     from chirpml.plans import abuse
 
+    sheet = spark.read.parquet(f"{small}/hate_train.parquet")
+    sheet.unionByName(sheet.where("cast(id as int) % 3 = 1")).write.parquet(f"{tmp_folder}/hate_train.parquet")
+    small = tmp_folder
     nb = abuse.naive_bayes(spark, small).collect()
     train_ids = {r["id"] for r in abuse.training_rows(spark, small).select("id").distinct().collect()}
     assert {r["id"] for r in nb} == train_ids
     assert {r["prediction"] for r in nb} <= {0.0, 1.0}
     lr = abuse.logistic_regression(spark, small).collect()
     assert all(0.5 <= r["probability"] <= 1.0 for r in lr)
-    summary = abuse.lr_summary(spark, small).collect()
-    assert sorted(r["label"] for r in summary) == [0.0, 1.0]
+    summary = {r["label"]: r for r in abuse.lr_summary(spark, small).collect()}
+    # repeated training rows count as often as they are there
+    predicted = {r["id"]: r["prediction"] for r in lr}
+    rows = [(r["label"], predicted[r["id"]]) for r in abuse.training_rows(spark, small).collect()]
+    assert len(rows) > len(predicted) and set(summary) == {0.0, 1.0}
+    for c, found in summary.items():
+        hits = sum(label == c == prediction for label, prediction in rows)
+        assert found["recall"] == pytest.approx(hits / sum(label == c for label, _ in rows))
+        assert found["precision"] == pytest.approx(hits / sum(prediction == c for _, prediction in rows))
 
 
 def test_nb_holdout_confusion_counts_held_out_rows(spark, small):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chirpml.session import shared_folder
+from chirpml.session import broadcast_if_small, estimated_bytes, shared_folder
 
 
 class _Conf:
@@ -48,3 +48,10 @@ def test_local_sessions_get_a_temporary_folder():
 def test_clusters_must_name_one():
     with pytest.raises(RuntimeError):
         shared_folder(_Session("spark://head:7077"))
+
+
+def test_only_small_tables_are_broadcast(spark):
+    small, unknown = spark.range(1000), spark.range(1000).crossJoin(spark.range(10**9).toDF("other"))
+    assert estimated_bytes(small) <= 10_000
+    assert "ResolvedHint" in broadcast_if_small(small)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in broadcast_if_small(unknown)._jdf.queryExecution().analyzed().toString()

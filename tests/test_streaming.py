@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from chirpml.operators.features import FeatureSettings
+from chirpml.plans import scoring
 from chirpml.plans.training import load_models, train_models
+from chirpml.sources import topics
 from chirpml.sources.schemas import LIVE_STATUS
 from chirpml.sources.topics import decode_records
+from chirpml.streaming import batch_log, upsert
 from chirpml.streaming import feed as live
 from chirpml.streaming.upsert import LatestPredictions
 
@@ -141,3 +146,79 @@ def test_posts_are_scored_with_lemmas_exactly_once_across_restarts(spark, feed_a
     # a lost record of progress replays every batch, which adds nothing
     start(f"{tmp_folder}/lost", availableNow=True).awaitTermination()
     assert sorted(live.published_messages(spark, out).select(columns).collect()) == expected
+
+
+def test_the_batch_log_stays_short(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(batch_log, "BLOCK", 3)
+    log = batch_log.BatchLog(spark, f"{tmp_folder}/log")
+    assert not log.holds(0) and log.entries().count() == 0
+    for k in range(11):
+        if k == 5:  # a restarted job goes on with the same log
+            log = batch_log.BatchLog(spark, f"{tmp_folder}/log")
+        log.add(k, None if k == 4 else f"attempt {k}")
+    assert all(log.holds(k) for k in range(11)) and not log.holds(11)
+    assert sorted(tuple(r) for r in log.entries().collect()) == [(k, f"attempt {k}") for k in range(11) if k != 4]
+    # one file for each full block, and those of the open block
+    assert len(log.entries().inputFiles()) == 3 + 2
+    late = batch_log.BatchLog(spark, f"{tmp_folder}/late")
+    late.add(100, "x")
+    assert [tuple(r) for r in late.entries().collect()] == [(100, "x")]
+
+
+def test_latest_predictions_are_read_from_few_versions(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(upsert, "WHOLE_EVERY", 3)
+    monkeypatch.setattr(batch_log, "BLOCK", 4)
+    ts = dt.datetime(2026, 3, 1)
+    schema = "tweetId long, prediction double, timestamp timestamp, partition int, offset long"
+    for k in range(8):
+        table = LatestPredictions(f"{tmp_folder}/t", spark)
+        rows = [(k, 0.0, ts, 0, k), (0, float(k), ts, 1, k), (99, float(k), ts, 1, -k)]
+        assert table.merge(spark.createDataFrame(rows, schema)) == k + 1
+    assert {r["tweetId"]: r["prediction"] for r in table.read().collect()} == {
+        0: 7.0, 99: 0.0, **{k: 0.0 for k in range(1, 8)}
+    }
+    versions = {f.split("/")[-2] for f in table.read().inputFiles()}
+    assert sorted(v.split("-")[0] for v in versions) == ["v6", "v7", "v8"]
+
+
+def test_batches_without_english_posts_write_no_messages(spark, feed_and_models, tmp_folder):
+    _, models = feed_and_models
+    base = dt.datetime(2026, 3, 1)
+    spark.createDataFrame([(1, base, base, "fr", "someone", "bonjour", None)], LIVE_STATUS).write.parquet(f"{tmp_folder}/feed")
+    posts = live.english_posts(live.read_feed(spark, f"{tmp_folder}/feed"))
+    live.publish_batches(posts, models, "lr", f"{tmp_folder}/out", f"{tmp_folder}/cp", {"availableNow": True}).awaitTermination()
+    assert not os.path.exists(f"{tmp_folder}/out/messages") and os.path.exists(f"{tmp_folder}/out/finished")
+    assert live.published_messages(spark, f"{tmp_folder}/out").count() == 0
+
+
+def test_topics_are_named_by_address(spark):
+    kafka = topics.topic_or_folder("kafka://a:9092,b:9092/posts")
+    assert kafka == topics.KafkaTopic("a:9092,b:9092", "posts")
+    assert topics.topic_or_folder("/shared/topic/") == "/shared/topic"
+    with pytest.raises(ValueError):
+        topics.topic_or_folder("kafka://posts")
+    assert topics.source_options(kafka) == {
+        "kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "posts", "startingOffsets": "earliest"
+    }
+
+
+def test_a_topic_is_scored_in_runs_of_limited_time(spark, feed_and_models, tmp_folder):
+    feed_dir, models = feed_and_models
+    statuses = spark.read.schema(LIVE_STATUS).parquet(f"{feed_dir}/*")
+    value = F.to_json(F.struct("status_id", "lang", "text")).cast("binary")
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in (
+        ("topic", "string"), ("partition", "int"), ("offset", "long"), ("timestamp", "timestamp"), ("timestampType", "int")
+    )]
+    records = statuses.select(F.col("status_id").cast("string").cast("binary").alias("key"), value.alias("value"), *none)
+    bad = spark.createDataFrame([(None, b"oops"), (b"1", None)], "key binary, value binary").select("key", "value", *none)
+    records.unionByName(bad).repartition(3).write.parquet(f"{tmp_folder}/posts")
+    runs, finished = 0, False
+    while not finished:
+        runs += 1
+        finished = scoring.score_live(
+            spark, f"{tmp_folder}/posts", models, "lr", f"{tmp_folder}/out", f"{tmp_folder}/cp", seconds=0.5,
+            records=True, per_batch=1,
+        )
+    got = sorted(tuple(r) for r in live.published_messages(spark, f"{tmp_folder}/out").select("tweetId", "prediction").collect())
+    assert got == [(i, p) for i, _, p in _batch_expectation(spark, feed_dir, models)]
+    assert runs > 1
