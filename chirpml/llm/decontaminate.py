@@ -1,26 +1,62 @@
 """Benchmark decontamination: documents that hold a benchmark item, exactly or with some words edited.
 
-An item of n words with at most k edits keeps an unbroken run of (n - k) / (k + 1)
-words, so only the surroundings of such runs are looked at.  Those that hold at
-least n - k of the item's words are settled by their exact edit distance.
+Edit distance is turned into Hamming distance: a random walk over an item's words
+repeats or advances each word by a random bit that depends on the word and the
+step, so two texts that differ by few edits soon walk in step again.  Equal words
+at a few sampled steps are then a hash for similar texts.  Windows of a document
+as long as an item are hashed like the item, several times over, and those that
+agree at least once are confirmed by their exact edit distance.
+
+1. Items are cut into parts of at most ``PART_WORDS`` words, because walks lose step for good
+   after many edits.  Of an item with few enough edits, one part at least has no more than its share.
+2. A part of n words with at most k edits keeps an unbroken run of (n - k) / (k + 1) words.
+   The runs of all items are one table, and a bitmap of them tells in one pass over the documents
+   which runs there are worth joining with it.
+3. Each shared run gives a window, which is hashed and confirmed as said.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
-from functools import cache, reduce
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpml.llm.common import ROWS_AT_ONCE, arrow_schema, ddl, gram_hashes, range_hashes, record_batch
+from chirpml.llm.common import (
+    ROWS_AT_ONCE,
+    arrow_schema,
+    ddl,
+    flat_map,
+    gram_hashes,
+    mixed,
+    range_hashes,
+    record_batch,
+    stored,
+)
+from chirpml.operators.joins import lookup
+
+#: Words in a part of an item, and in a run, at most.
+PART_WORDS, RUN_WORDS = 60, 4
+
+#: Sampled steps per hash, the share of steps at which the walks of a part and of its edited copy
+#: may differ, and the chance to find such a copy; they set the number of repetitions.
+SAMPLES, DIFFERING, RECALL = 2, 0.5, 0.9999
+REPETITIONS = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - DIFFERING) ** SAMPLES))
 
-#: Characters of items searched for in one pass over the documents.
-BLOCK_CHARACTERS = 4_000_000
+#: Bits of the bitmap: so many for each run of the items, and most in all (as powers of two).
+BITS_PER_RUN, MOST_BITS = 12, 28
+
+#: Windows hashed at once.
+WINDOWS = 1024
+
+#: Tasks over which the documents that hold a very common run or item are spread.
+SPREAD = 16
 
 MATCHES = {"doc_id": "long", "item_id": "long", "first_word": "long", "n_words": "long", "edits": "long"}
 
@@ -79,51 +115,89 @@ def edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return int(row[end]), int(starts[end]), end
 
 
-class Items:
-    """One block of benchmark items, indexed by their runs of words."""
-
-    def __init__(self, rows: Iterable[tuple[int, str]], percent: int):
-        found = [(item_id, words_of(text)) for item_id, text in rows]
-        found = [(item_id, words) for item_id, words in found if len(words)]
-        self.ids = [item_id for item_id, _ in found]
-        self.words = [words for _, words in found]
-        self.lengths = np.array([len(w) for w in self.words], np.int64)
-        self.allowed = self.lengths * (100 - percent) // 100
-        self.runs = np.minimum(-(-(self.lengths - self.allowed) // (self.allowed + 1)), 4)
-        self.seeds = {}
-        for n in np.unique(self.runs):
-            own = np.flatnonzero(self.runs == n)
-            grams = [gram_hashes(self.words[i], n) for i in own]
-            keys = np.concatenate(grams)
-            order = np.argsort(keys, kind="stable")
-            maybe = np.zeros(2**20, bool)
-            maybe[keys >> np.uint64(44)] = True
-            items = np.repeat(own, [len(g) for g in grams])[order]
-            offsets = np.concatenate([np.arange(len(g)) for g in grams])[order]
-            self.seeds[int(n)] = maybe, keys[order], items, offsets
-
-    def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item, start) of each item-sized window that shares a long enough run with the item, in place."""
-        found = [np.empty((0, 2), np.int64)]
-        for n, (maybe, keys, items, offsets) in self.seeds.items():
-            grams = gram_hashes(words, n)
-            at = np.flatnonzero(maybe[grams >> np.uint64(44)])
-            first, last = np.searchsorted(keys, grams[at], "left"), np.searchsorted(keys, grams[at], "right")
-            many = last - first
-            posting = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
-            found.append(np.stack([items[posting], np.repeat(at, many) - offsets[posting]], axis=1))
-        return tuple(np.unique(np.concatenate(found), axis=0).T)
-
-    def search(self, texts: list[tuple[int, str]]) -> Iterator[tuple]:
-        """The closest occurrence of each item in each document."""
-        for doc_id, text in texts:
-            words = words_of(text)
-            items, starts = self.windows(words)
-            for i, own in zip(*np.unique(items, return_index=True)):
-                own_starts = starts[own : np.searchsorted(items, i, "right")]
-                if found := closest(self.words[i], int(self.allowed[i]), own_starts, words):
-                    distance, first, length = found
-                    yield doc_id, self.ids[i], first, length, distance
+def parts_of(n: int, allowed: int) -> Iterator[tuple[int, int, int]]:
+    """(first word, end, words in an unbroken run) of each part of an item with ``allowed`` edits."""
+    parts = -(-n // PART_WORDS)
+    for k in range(parts):
+        first, end = n * k // parts, n * (k + 1) // parts
+        own = (end - first) * allowed // n
+        yield first, end, min(-(-(end - first - own) // (own + 1)), RUN_WORDS)
+
+
+def run_keys(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash for each run of n words; runs of different lengths have different ones."""
+    return mixed(gram_hashes(words, n) + np.uint64(n))
+
+
+def walk_hashes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``REPETITIONS`` hashes for each row of word hashes, of which the first ``lengths`` count."""
+    rows, repetition = np.arange(len(words))[:, None], np.arange(REPETITIONS, dtype=np.uint64)[None]
+    at = np.zeros((len(words), REPETITIONS), np.int64)
+    total = np.zeros((len(words), REPETITIONS), np.uint64)
+    # the same share of the way is sampled for every length
+    draws = np.random.default_rng(0).random((SAMPLES, REPETITIONS))
+    steps = (draws[:, None, :] * (2 * lengths[None, :, None])).astype(np.int64)
+    for step in range(2 * int(lengths.max(initial=0))):
+        here = np.where(at < lengths[:, None], words[rows, np.minimum(at, words.shape[1] - 1)], np.uint64(0))
+        for k in range(SAMPLES):
+            total += np.where(steps[k] == step, mixed(here + np.uint64(k + 1)), np.uint64(0))
+        at += (mixed(here ^ mixed(repetition * np.uint64(1 << 20) + np.uint64(step + 1))) & np.uint64(1)).astype(np.int64)
+    return total
+
+
+def padded(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The parts as rows of one matrix, and their lengths."""
+    lengths = np.array([len(p) for p in parts], np.int64)
+    matrix = np.zeros((len(parts), lengths.max(initial=1)), np.uint64)
+    for row, part in zip(matrix, parts):
+        row[: len(part)] = part
+    return matrix, lengths
+
+
+def hash_of(words: np.ndarray) -> int:
+    return int(range_hashes(words.view(np.uint8), np.array([0]), np.array([8 * len(words)])).view(np.int64)[0])
+
+
+class Item:
+    """A benchmark item with the walk hashes of its parts."""
+
+    def __init__(self, words: bytes, hashes: bytes, percent: int):
+        self.words = np.frombuffer(words, np.uint64)
+        self.allowed = len(self.words) * (100 - percent) // 100
+        self.parts = list(parts_of(len(self.words), self.allowed))
+        self.hashes = np.frombuffer(hashes, np.uint64).reshape(-1, REPETITIONS)
+
+
+def walking_alike(windows: list[tuple[np.ndarray, np.ndarray]]) -> list[bool]:
+    """For pairs of a window's words and a part's walk hashes: whether the window agrees with one of them."""
+    found: list[bool] = []
+    for k in range(0, len(windows), WINDOWS):
+        cut_out, own = zip(*windows[k : k + WINDOWS])
+        found += (walk_hashes(*padded(list(cut_out))) == np.stack(own)).any(axis=1).tolist()
+    return found
+
+
+def confirm(rows: list[tuple[int | None, bytes, list[dict]]], percent: int) -> Iterator[tuple]:
+    """From (doc_id, words, items with their windows): ``MATCHES`` for the items that are held."""
+    places, windows = [], []
+    for doc_id, words, items in rows:
+        words = np.frombuffer(words, np.uint64)
+        for found in items:
+            item = Item(found["item_words"], found["hashes"], percent)
+            for w in found["windows"]:
+                first, end, _ = item.parts[w["part"]]
+                start = w["start"]
+                windows.append((words[max(start, 0) : max(start + end - first, 0)], item.hashes[w["part"]]))
+                places.append((doc_id, words, found["item_id"], item, start - first))
+    starts: dict[tuple[int, int], list] = {}
+    for place, alike in zip(places, walking_alike(windows)):
+        if alike:
+            starts.setdefault((id(place[1]), id(place[3])), []).append(place)
+    for own in starts.values():
+        doc_id, words, item_id, item, _ = own[0]
+        if held := closest(item.words, item.allowed, np.unique([p[4] for p in own]), words):
+            distance, first, length = held
+            yield doc_id, item_id, first, length, distance
 
 
 def closest(item: np.ndarray, allowed: int, starts: np.ndarray, words: np.ndarray) -> tuple[int, int, int] | None:
@@ -140,16 +214,17 @@ def closest(item: np.ndarray, allowed: int, starts: np.ndarray, words: np.ndarra
     return min(found, default=None)
 
 
-def blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of bounded size, streamed through the caller."""
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > BLOCK_CHARACTERS:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    yield block
+def bitmap_of(runs: DataFrame) -> np.ndarray:
+    """Bits at the first digits of the keys in ``runs``; its length is a power of two that ``MOST_BITS`` limits."""
+    bits = min(max(math.ceil(math.log2(runs.count() + 1)) + BITS_PER_RUN, 15), MOST_BITS)
+    place = F.shiftrightunsigned("key", 64 - bits) + 1
+    pages = runs.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    found = np.zeros((2**bits // 2**15, 2**12), np.uint8)
+    for r in pages.collect():  # 4 KB for each of at most 2**MOST_BITS / 2**15 pages
+        found[r["page"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return found.ravel()
 
 
 def find_items(
@@ -168,19 +243,63 @@ def find_items(
     held where they stand word for word.  Scripts without spaces are compared by
     character.  Null texts hold nothing; items without words are held by nothing.  Repeated rows give repeated rows.
     """
-    texts = docs.select(F.col(id_column).cast("long"), text_column)
-    schema = arrow_schema(MATCHES)
 
-    def search_for(block: list[tuple[int, str]]) -> DataFrame:
-        index = Items(block, percent)
+    benchmark = items.select(F.col("item_id").cast("long"), "text")
+
+    def parts(text: str | None) -> Iterator[tuple]:
+        words = words_of(text)
+        for part, (first, end, run) in enumerate(parts_of(len(words), len(words) * (100 - percent) // 100)):
+            for offset, key in enumerate(run_keys(words[first:end], run).view(np.int64).tolist()):
+                yield key, run, hash_of(words), part, offset
+
+    def whole(item_id: int | None, text: str | None) -> list[tuple]:
+        words = words_of(text)
+        own = [words[first:end] for first, end, _ in parts_of(len(words), len(words) * (100 - percent) // 100)]
+        return [(item_id, hash_of(words), words.tobytes(), walk_hashes(*padded(own)).tobytes())] if own else []
+
+    posting = {"key": "long", "run": "int", "item": "long", "part": "int", "offset": "long"}
+    postings = stored(flat_map(benchmark.select("text"), posting, parts).distinct(), "runs")
+    described = {"item_id": "long", "item": "long", "item_words": "binary", "hashes": "binary"}
+    described = stored(flat_map(benchmark, described, whole).distinct(), "items")
+    lengths = [r["run"] for r in postings.select("run").distinct().collect()]  # at most RUN_WORDS
+    bitmap = bitmap_of(postings)
+    shift = np.uint64(64 - (8 * len(bitmap) - 1).bit_length())
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                    rows = list(zip(*(c.to_pylist() for c in batch.slice(start, ROWS_AT_ONCE).columns)))
-                    yield record_batch(list(index.search(rows)), schema)
+    def look(doc_id: int | None, text: str | None) -> list[tuple]:
+        words, keys, places = words_of(text), [], []
+        for n in lengths:
+            own = run_keys(words, n)
+            bit = own >> shift
+            here = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            keys += own[here].view(np.int64).tolist()
+            places += here.tolist()
+        return [(doc_id, hash_of(words), words.tobytes(), keys, places)] if keys else []
+
+    seen = {"doc_id": "long", "doc": "long", "words": "binary", "keys": "array<long>", "places": "array<long>"}
+    touched = stored(flat_map(docs.select(F.col(id_column).cast("long"), text_column), seen, look), "documents")
+
+    copies = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread")
+    texts = touched.groupBy("doc").agg(F.first(F.struct("keys", "places")).alias("at"), F.count("*").alias("members"))
+    runs = texts.select("doc", "members", "at.*").select("doc", "members", F.explode(F.arrays_zip("keys", "places")).alias("at"))
+    window = F.struct("part", (F.col("at.places") - F.col("offset")).alias("start"))
+    by_item = (
+        runs.withColumns({"key": F.col("at.keys"), "spread": F.pmod("doc", F.lit(SPREAD)).cast("int")})
+        .join(postings.select("*", copies), ["key", "spread"])
+        .groupBy("doc", "spread", "item")
+        .agg(F.max("members").alias("members"), F.collect_set(window).alias("windows"))
+    )
+    by_text = (
+        by_item.join(described.select("*", copies), ["item", "spread"])
+        .groupBy("doc")
+        .agg(F.max("members").alias("members"), F.collect_list(F.struct("item_id", "item_words", "hashes", "windows")).alias("items"))
+    )
+    unsure = lookup(touched.select("doc_id", "doc", "words"), stored(by_text, "candidates"), "doc").where("items is not null")
+    schema = arrow_schema(MATCHES)
 
-        return texts.mapInArrow(run, ddl(MATCHES))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = list(zip(*(c.to_pylist() for c in batch.slice(start, ROWS_AT_ONCE).columns)))
+                yield record_batch(list(confirm(rows, percent)), schema)
 
-    wanted = items.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
-    return reduce(DataFrame.unionByName, map(search_for, blocks(wanted)))
+    return unsure.select("doc_id", "words", "items").mapInArrow(run, ddl(MATCHES))

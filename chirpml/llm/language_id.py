@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpml.llm.common import ROWS_AT_ONCE, arrow_schema, ddl, flat_map
+from chirpml.llm.common import ROWS_AT_ONCE, arrow_schema, ddl, flat_map, replace_columns, unused
 
 #: N-grams in a profile, which is also the penalty for one that a profile lacks.
 PROFILE = 400
@@ -116,3 +116,21 @@ def identify(
         {"doc_id": "long", "lang_pred": "string", "score": "double"},
         lambda doc_id, text: [(doc_id, *identifier.predict(text))],
     )
+
+
+def in_known_language(
+    docs: DataFrame, profiles: dict[str, np.ndarray], least: float, text_column: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` whose text is at least so much like the closest profile.
+
+    Texts without letters go.  Without profiles there is nothing to compare with, and all other texts stay.
+    """
+    identifier = Identifier(profiles)
+
+    def fits(text: str | None) -> tuple[str | None, bool]:
+        known = identifier.predict(text)[1] >= least if profiles else len(most_frequent(text)) > 0
+        return text, known
+
+    (fit,) = unused(docs, "_fits")
+    checked = replace_columns(docs, [text_column], {text_column: "string", fit: "boolean"}, fits)
+    return checked.where(fit).drop(fit)

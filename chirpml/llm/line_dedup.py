@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpml.llm.common import arrow_schema, cut, ddl, document_key, flat_map, record_batch, replace_columns
+from chirpml.llm.common import arrow_schema, cut, ddl, document_key, flat_map, record_batch, replace_columns, unused
 
 #: Shorter lines (in characters, without outer white space) are never removed.
 LEAST_CHARACTERS = 10
@@ -127,15 +127,14 @@ def dedup_lines(
     are one document; those without an id precede all others.  ``counts`` names
     two more columns: lines before, and lines dropped.
     """
-    bitmaps = keep_bitmaps(docs, id_column, text_column).toDF("_doc", "_version", "_bitmap")
-    found = docs.withColumns({"_key": document_key(id_column), "_text_hash": F.xxhash64(text_column)}).join(
-        bitmaps, (F.col("_key") == F.col("_doc")) & (F.col("_text_hash") == F.col("_version")), "left"
-    )
-    before, gone = counts or ("_before", "_gone")
+    doc, version, bitmap, *own = unused(docs, "_doc", "_version", "_bitmap", "_before", "_gone")
+    bitmaps = keep_bitmaps(docs, id_column, text_column).toDF(doc, version, bitmap)
+    same = (document_key(id_column) == F.col(doc)) & (F.xxhash64(text_column) == F.col(version))
+    before, gone = counts or own
     kept = replace_columns(
-        found.select(*docs.columns, "_bitmap"),
-        [text_column, "_bitmap"],
+        docs.join(bitmaps, same, "left").select(*docs.columns, bitmap),
+        [text_column, bitmap],
         {text_column: "string", before: "long", gone: "long"},
         kept_lines,
-    ).drop("_bitmap")
+    ).drop(bitmap)
     return kept if counts else kept.drop(before, gone)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import zlib
 
@@ -64,6 +65,15 @@ def test_languages_on_held_out_documents(spark, small, documents, no_documents):
     assert {r["lang_pred"] for r in language_id.identify(documents, {}).collect()} == {"und"}
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_tasks_of_a_process_share_known_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    first = pickle.loads(pickle.dumps(WordTokenizer(path)))
+    first.encode("river stone")
+    second = pickle.loads(pickle.dumps(WordTokenizer(path)))
+    assert second is first and "river" in second.words
+
+
 def test_edited_benchmark_items_are_found(spark, documents, no_documents):
     rng, items, docs = random.Random(0), [], []
     for k in range(40):
@@ -114,6 +124,44 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert found == {(1, 1): 0, (3, 2): 0, (4, 2): 2, (6, 5): 0, (7, 6): 0}
 
 
+def test_leaks_match_all_parts_of_all_documents(spark):
+    """Edited items, also with words put in and taken out, against the edit distance to every part of every document."""
+    rng, items, docs = random.Random(5), {}, {}
+    for k in range(12):
+        items[k] = prose(500 + k, rng.choice([3, 8, 20, 70])).split()
+        copy = list(items[k])
+        for _ in range(rng.randrange(len(copy) // 3 + 1)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = ["edited"] * rng.randrange(2)
+        docs[k] = [*prose(600 + k, 30).split(), *copy, *prose(700 + k, 30).split()]
+
+    def distance(item: list[str], words: list[str]) -> int:
+        row = [0] * (len(words) + 1)
+        for i, a in enumerate(item, 1):
+            new = [i]
+            for j, b in enumerate(words, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+            row = new
+        return min(row)
+
+    expected = {
+        (d, i, e) for d, words in docs.items() for i, item in items.items()
+        if (e := distance(item, words)) <= len(item) * 20 // 100
+    }
+    texts = spark.createDataFrame([(d, " ".join(w)) for d, w in docs.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = decontaminate.find_items(texts, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == expected and len(expected) > 5
+
+
+def test_copies_of_a_leak_are_all_found(spark):
+    item = prose(1, 30)
+    rows = [(k, f"before {item} after") for k in range(3000)] + [(None, item), (7, item), (7, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    twice = spark.createDataFrame([(1, item), (1, item), (2, item)], "item_id long, text string")
+    assert decontaminate.find_items(docs, twice).count() == 2 * 3003
+
+
 def test_toxic_chain(spark, documents, no_documents):
     # Made-up insults stand for toxic language.
     rows = [(k, prose(k, 40) + (" blockhead nitwit" if k % 4 == 0 else ""), int(k % 4 == 0), int(k % 8 == 0)) for k in range(200)]
