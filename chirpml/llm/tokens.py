@@ -1,8 +1,9 @@
-"""Token ids of whole texts, with every distinct word tokenized once per task."""
+"""Token ids of whole texts, with every distinct word tokenized once per process."""
 
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,8 +31,8 @@ class WordTokenizer:
         self.path = path
         self.tokenizer = None
 
-    def __getstate__(self) -> dict:
-        return {"path": self.path, "tokenizer": None}
+    def __reduce__(self) -> tuple:
+        return word_tokenizer, (self.path,)  # tasks of one process share the words that they know
 
     def load(self) -> None:
         self.tokenizer = Tokenizer.from_file(self.path)
@@ -83,3 +84,9 @@ class WordTokenizer:
         if part not in self.parts:
             self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
         return self.parts[part]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """This process's tokenizer for ``path``."""
+    return WordTokenizer(path)
