@@ -214,17 +214,32 @@ def closest(item: np.ndarray, allowed: int, starts: np.ndarray, words: np.ndarra
     return min(found, default=None)
 
 
-def bitmap_of(runs: DataFrame) -> np.ndarray:
-    """Bits at the first digits of the keys in ``runs``; its length is a power of two that ``MOST_BITS`` limits."""
-    bits = min(max(math.ceil(math.log2(runs.count() + 1)) + BITS_PER_RUN, 15), MOST_BITS)
-    place = F.shiftrightunsigned("key", 64 - bits) + 1
-    pages = runs.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    found = np.zeros((2**bits // 2**15, 2**12), np.uint8)
-    for r in pages.collect():  # 4 KB for each of at most 2**MOST_BITS / 2**15 pages
-        found[r["page"] - 1] = np.frombuffer(r["bits"], np.uint8)
-    return found.ravel()
+class RunFilter:
+    """Tells which runs of words may be in a benchmark: a bitmap with two bits for each of its runs.
+
+    Its length is a power of two that ``MOST_BITS`` limits; false alarms cost a join, not correctness.
+    """
+
+    def __init__(self, runs: DataFrame):
+        self.size = min(max(math.ceil(math.log2(runs.count() + 1)) + BITS_PER_RUN, 15), MOST_BITS)
+        both = [F.shiftrightunsigned(key, 64 - self.size) + 1 for key in (F.col("key"), F.shiftleft("key", 32))]
+        places = runs.select(F.explode(F.array(*both)).alias("place"))
+        pages = places.groupBy(F.bitmap_bucket_number("place").alias("page")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+        )
+        bitmap = np.zeros((2**self.size // 2**15, 2**12), np.uint8)
+        for r in pages.collect():  # 4 KB for each of at most 2**MOST_BITS / 2**15 pages
+            bitmap[r["page"] - 1] = np.frombuffer(r["bits"], np.uint8)
+        self.bitmap = bitmap.ravel()
+
+    def passing(self, keys: np.ndarray) -> np.ndarray:
+        """Positions of the keys that may be there."""
+        first = np.flatnonzero(self.bits(keys))
+        return first[self.bits(keys[first] << np.uint64(32))]
+
+    def bits(self, keys: np.ndarray) -> np.ndarray:
+        place = keys >> np.uint64(64 - self.size)
+        return (self.bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def find_items(
@@ -262,15 +277,13 @@ def find_items(
     described = {"item_id": "long", "item": "long", "item_words": "binary", "hashes": "binary"}
     described = stored(flat_map(benchmark, described, whole).distinct(), "items")
     lengths = [r["run"] for r in postings.select("run").distinct().collect()]  # at most RUN_WORDS
-    bitmap = bitmap_of(postings)
-    shift = np.uint64(64 - (8 * len(bitmap) - 1).bit_length())
+    known = RunFilter(postings)
 
     def look(doc_id: int | None, text: str | None) -> list[tuple]:
         words, keys, places = words_of(text), [], []
         for n in lengths:
             own = run_keys(words, n)
-            bit = own >> shift
-            here = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            here = known.passing(own)
             keys += own[here].view(np.int64).tolist()
             places += here.tolist()
         return [(doc_id, hash_of(words), words.tobytes(), keys, places)] if keys else []
