@@ -10,8 +10,8 @@ intervals of equal prefixes are extended backwards, breadth first.  That yields
 prefixes of neighbouring suffixes by increasing length.  The search stops at ``LENGTH``;
 suffixes that are not separated by then share that much.
 
-A key that very many documents have is spread over tasks: exchanged rows are combined
-before they are sent, and strings that a task cannot settle alone are settled by digest.
+A key that very many documents have is no hot spot: holders are combined before they are
+exchanged, and strings that a task cannot settle alone are settled by digest.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpml.llm.common import (
+    BASE,
+    INVERSE,
     arrow_schema,
     ddl,
     document_key,
@@ -32,10 +35,11 @@ from chirpml.llm.common import (
     record_batch,
     stored,
 )
+from chirpml.session import estimated_bytes
 
 LENGTH = 50
 
-#: Length of the substrings whose least hash is a string's key.
+#: Length of the substrings whose least hash is a string's key; they are hashed as two words of eight bytes.
 ANCHOR = 16
 
 #: Mean number of pieces in a segment.
@@ -45,12 +49,13 @@ PIECES = 12
 KEYS = 2**21
 BLOCK = 2**19
 
-HOLDERS = {"key": "long", "spread": "long", "doc": "long", "state": "long"}
+HOLDERS = {"range": "int", "keys": "binary", "docs": "binary", "several": "binary"}
 SHARED = {"doc": "long", "key": "long"}
 PLACES = {"key": "long", "part": "binary", "doc": "long", "version": "long", "start": "long", "end": "long"}
 FOUND = {"doc": "long", "version": "long", "start": "long", "end": "long", "digest": "long"}
 
-ALONE, FIRST, LATER = 0, 1, 2
+#: Bytes of input for each range of keys, and the most ranges; a range is put in order by one task at once.
+RANGE_BYTES, MOST_RANGES = 2**22, 2**20
 
 
 def least(x: np.ndarray, width: int) -> np.ndarray:
@@ -62,52 +67,66 @@ def least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(best[:n], best[width - size : width - size + n])
 
 
-def pieces(data: np.ndarray) -> tuple[np.ndarray, ...]:
+def pieces(data: bytes) -> tuple[np.ndarray, ...]:
     """(bounds, keys, segments, digests) of a text of at least ``LENGTH`` bytes.
 
     Piece k has the strings that start from bounds[k] to bounds[k + 1]; segment k has the
     pieces from segments[k] to segments[k + 1].  Keys are odd and digests are even.
     """
-    hashes = range_hashes(data, slice(None, -ANCHOR), slice(ANCHOR, None))
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from each position on
+    hashes = eight[:-8] * np.uint64(BASE) + eight[8:] * np.uint64(INVERSE)
+    hashes ^= hashes >> np.uint64(32)
     lowest = least(hashes, LENGTH - ANCHOR + 1)
     starts = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1))
     keys = lowest[starts]
     bounds = np.append(starts, len(lowest))
     segments = np.flatnonzero(keys % np.uint64(PIECES) == 0)
     segments = np.concatenate(([0], segments[segments > 0], [len(keys)]))
-    digests = range_hashes(data, bounds[segments[:-1]], bounds[segments[1:]] + LENGTH - 1)
-    return bounds, (keys | np.uint64(1)).view(np.int64), segments, (digests & ~np.uint64(1)).view(np.int64)
+    edges = bounds[segments].tolist()
+    digests = [xxhash.xxh3_64_intdigest(data[low : high + LENGTH - 1]) for low, high in zip(edges, edges[1:])]
+    digests = np.array(digests, np.uint64) & ~np.uint64(1)
+    return bounds, (keys | np.uint64(1)).view(np.int64), segments, digests.view(np.int64)
 
 
 def table_of(columns: list[np.ndarray], fields: dict[str, str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=arrow_schema(fields))
 
 
-def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (doc, text): the keys and digests of each document, with what the rows seen together tell.
+def combine(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """From (doc, text): the keys and digests of each document, in blocks by range of keys.
 
-    Only the first holder of a key among them has ``spread`` 0 and is compared with others.
+    Of the documents seen together, only the first holder of a key has to be compared
+    with others: the block says for each key whether there are ``several``.  What
+    the other holders share is settled, and is returned as a block without a range.
     """
     keys, docs, size = [], [], 0
 
     def done() -> pa.RecordBatch:
         key, doc = np.concatenate(keys), np.concatenate(docs)
-        order = np.argsort(key)
-        k, d = key[order], doc[order]
-        begins = np.flatnonzero(np.concatenate(([True], k[1:] != k[:-1])))
-        sizes = np.diff(np.append(begins, len(k)))
-        later = d > np.repeat(np.minimum.reduceat(d, begins), sizes)
-        several = np.repeat(np.logical_or.reduceat(later, begins), sizes)
-        state = np.empty(len(key), np.int64)
-        state[order] = np.where(later, LATER, np.where(several, FIRST, ALONE))
-        return table_of([key, np.where(state == LATER, doc, 0), doc, state], HOLDERS)
+        order = np.argsort(key, kind="stable")
+        key, doc = key[order], doc[order]
+        new = np.concatenate(([True], key[1:] != key[:-1]))
+        fresh = new | np.concatenate(([True], doc[1:] != doc[:-1]))  # a document may have a key several times
+        key, doc, begins = key[fresh], doc[fresh], np.flatnonzero(new[fresh])
+        sizes = np.diff(np.append(begins, len(key)))
+        first = np.minimum.reduceat(doc, begins)
+        later = doc > np.repeat(first, sizes)
+        several = np.logical_or.reduceat(later, begins)
+        own = key[begins]
+        cuts = np.searchsorted(range_of(own, ranges), np.arange(ranges + 1))
+        rows = [
+            (k, own[low:high].tobytes(), first[low:high].tobytes(), several[low:high].tobytes())
+            for k, (low, high) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if high > low
+        ]
+        rows.append((None, key[later].tobytes(), doc[later].tobytes(), None))
+        return record_batch(rows, arrow_schema(HOLDERS))
 
     for batch in batches:
         for doc, text in zip(*batch.columns):
-            data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+            data = (text.as_py() or "").encode()
             if len(data) >= LENGTH:
                 _, anchors, _, digests = pieces(data)
-                keys.append(np.unique(np.concatenate((anchors, digests))))
+                keys.append(np.concatenate((anchors, digests)))
                 docs.append(np.full(len(keys[-1]), doc.as_py()))
                 size += len(keys[-1])
             if size > KEYS:
@@ -117,28 +136,40 @@ def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
+def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of each key, which grows with the key; ``ranges`` is a power of two."""
+    return (keys >> (64 - ranges.bit_length() + 1)) + ranges // 2
+
+
 def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``HOLDERS`` in order: keys that several documents have, and digests that a smaller document has."""
-    rest = np.empty((4, 0), np.int64)
+    """From ``HOLDERS`` in order of ranges: keys that several documents have, and digests that a smaller document has."""
+    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    current = None
 
-    def chosen(rows: np.ndarray) -> pa.RecordBatch:
-        key, spread, doc, state = rows
-        begins = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (spread[1:] != spread[:-1]))))
+    def chosen() -> pa.RecordBatch:
+        key, doc, several = (np.concatenate(column) for column in zip(*blocks))
+        order = np.argsort(key)
+        key, doc, several = key[order], doc[order], several[order]
+        begins = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
         sizes = np.diff(np.append(begins, len(key)))
-        first, last = np.repeat(doc[begins], sizes), np.repeat(doc[begins + sizes - 1], sizes)
-        later = (doc > first) | (state == LATER)
-        kept = later | ((key & 1 == 1) & ((state == FIRST) | (last > first)))
+        later = doc > np.repeat(np.minimum.reduceat(doc, begins), sizes)
+        common = np.repeat(np.logical_or.reduceat(later | several, begins), sizes)
+        kept = later | (common & (key & 1 == 1))
         return table_of([doc[kept], key[kept]], SHARED)
 
     for batch in batches:
-        rows = np.concatenate((rest, np.stack([c.to_numpy() for c in batch.columns])), axis=1)
-        changes = np.flatnonzero((rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1]))
-        end = changes[-1] + 1 if len(changes) else 0
-        if end:
-            yield chosen(rows[:, :end])
-        rest = rows[:, end:]
-    if rest.size:
-        yield chosen(rest)
+        for number, key, doc, several in zip(*batch.columns):
+            key, doc = (np.frombuffer(x.as_buffer(), np.int64) for x in (key, doc))
+            if not number.is_valid:
+                yield table_of([doc, key], SHARED)
+                continue
+            if blocks and number != current:
+                yield chosen()
+                blocks.clear()
+            current = number
+            blocks.append((key, doc, np.frombuffer(several.as_buffer(), bool)))
+    if blocks:
+        yield chosen()
 
 
 def cyclic_order(text: np.ndarray) -> np.ndarray:
@@ -279,15 +310,18 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``version`` is a hash of the text, which tells rows of one id apart.
     """
     texts = docs.select(document_key(id_column).alias("doc"), F.col(text_column).alias("text"))
-    holders = texts.mapInArrow(combine, ddl(HOLDERS)).repartition("key", "spread")
-    known = holders.sortWithinPartitions("key", "spread", "doc").mapInArrow(shared, ddl(SHARED))
+    ranges = 2 ** max(min(estimated_bytes(texts) // RANGE_BYTES, MOST_RANGES - 1).bit_length(), 3)
+    holders = texts.mapInArrow(lambda batches: combine(batches, ranges), ddl(HOLDERS))
+    # blocks without a range are settled and go anywhere
+    place = F.coalesce("range", F.pmod(F.xxhash64("docs"), F.lit(ranges)).cast("int"))
+    known = holders.repartition(place).sortWithinPartitions("range").mapInArrow(shared, ddl(SHARED))
     by_document = known.groupBy("doc").agg(F.collect_list("key").alias("known"))
 
     def places(doc: int, version: int, known: list[int], text: str | None) -> Iterator[tuple]:
         data = (text or "").encode()
         if len(data) < LENGTH:
             return
-        bounds, keys, segments, digests = pieces(np.frombuffer(data, np.uint8))
+        bounds, keys, segments, digests = pieces(data)
         wanted = np.array(known)
         held = np.isin(digests, wanted)
         for k in np.flatnonzero(held).tolist():
