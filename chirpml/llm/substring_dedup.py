@@ -31,6 +31,7 @@ from chirpml.llm.common import (
     ddl,
     document_key,
     flat_map,
+    mixed,
     range_hashes,
     record_batch,
     stored,
@@ -67,15 +68,20 @@ def least(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(best[:n], best[width - size : width - size + n])
 
 
+def short_hashes(data: bytes) -> np.ndarray:
+    """A hash of the ``ANCHOR`` bytes from each position on."""
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = eight[:-8] * np.uint64(BASE) + eight[8:] * np.uint64(INVERSE)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def pieces(data: bytes) -> tuple[np.ndarray, ...]:
     """(bounds, keys, segments, digests) of a text of at least ``LENGTH`` bytes.
 
     Piece k has the strings that start from bounds[k] to bounds[k + 1]; segment k has the
     pieces from segments[k] to segments[k + 1].  Keys are odd and digests are even.
     """
-    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from each position on
-    hashes = eight[:-8] * np.uint64(BASE) + eight[8:] * np.uint64(INVERSE)
-    hashes ^= hashes >> np.uint64(32)
+    hashes = short_hashes(data)
     lowest = least(hashes, LENGTH - ANCHOR + 1)
     starts = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1))
     keys = lowest[starts]
@@ -230,6 +236,31 @@ def repeated(parts: list[bytes], docs: list[int]) -> tuple[np.ndarray, np.ndarra
     return owner[hits], hits - begins[owner[hits]]
 
 
+def worth_comparing(parts: list[bytes], keys: list[int]) -> np.ndarray:
+    """Whether each part may share a string of ``LENGTH`` bytes with another.
+
+    Such a string goes on for half of what it has besides the substring that gave the key, on one side at least.
+    """
+    reach = (LENGTH - ANCHOR) // 2
+    hashes = short_hashes(b"".join(parts))
+    ends = np.cumsum([len(p) for p in parts])
+    owner = np.repeat(np.arange(len(parts)), np.diff(ends, prepend=0))[: len(hashes)]
+    at = np.flatnonzero((hashes | np.uint64(1)).view(np.int64) == np.array(keys)[owner])
+    found, holders = [], []
+    for side, start in enumerate((at - reach, at)):
+        inside = (start >= np.concatenate(([0], ends[:-1]))[owner[at]]) & (start + reach + ANCHOR <= ends[owner[at]])
+        start = start[inside]
+        whole = hashes[start] * np.uint64(BASE) + hashes[start + reach] + np.uint64(side)
+        if reach > ANCHOR:  # the bytes between the two substrings
+            whole = mixed(whole) + hashes[start + reach - ANCHOR]
+        found.append(whole)
+        holders.append(owner[at][inside])
+    _, number, count = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    worth = np.zeros(len(parts), bool)
+    worth[np.concatenate(holders)[count[number] > 1]] = True
+    return worth
+
+
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``PLACES`` in order: the bytes covered by strings that smaller documents hold.
 
@@ -237,18 +268,22 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces is compared in blocks.  There, strings without a smaller holder so far are
     returned with their digest.
     """
-    block: list[tuple] = []  # (part, doc, version, start, whether its key may go on elsewhere)
+    block: list[tuple] = []  # (key, part, doc, version, start, whether its key may go on elsewhere)
     group: list[tuple] = []
     size, key, previous, unsettled = 0, None, None, True
 
     def close(goes_on: bool) -> None:
         if goes_on or len(group) > 1:
-            block.extend((*row, goes_on) for row in group)
+            block.extend((key, *row, goes_on) for row in group)
         group.clear()
 
     def done() -> pa.RecordBatch:
-        parts, docs, versions, starts, open_ = zip(*block)
-        owner, at = repeated(list(parts), list(docs))
+        keys, parts, docs, versions, starts, open_ = zip(*block)
+        chosen = np.flatnonzero(worth_comparing(parts, keys))
+        owner, at = chosen, chosen
+        if len(chosen):
+            owner, at = repeated([parts[k] for k in chosen], [docs[k] for k in chosen])
+            owner = chosen[owner]
         doc, version, start = np.array(docs), np.array(versions), np.array(starts)
         breaks = np.flatnonzero((owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + 1))
         low, high = np.concatenate(([0], breaks + 1))[: len(at)], np.append(breaks, len(at) - 1)[: len(at)]

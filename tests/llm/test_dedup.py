@@ -64,21 +64,26 @@ def test_passages_stay_in_their_first_document(documents):
 def test_long_lists_of_pieces_are_settled_by_digest(monkeypatch):
     monkeypatch.setattr(substring_dedup, "BLOCK", 200)
     shared, n = b"a passage that all of these made-up documents hold in the middle", substring_dedup.LENGTH
-    parts = sorted((bytes([65 + k % 7]) * (k % 5) + shared + bytes([97 + k % 3]) * 4, k) for k in range(40))
-    columns = zip(*((1, part, doc, 0, 0, len(part)) for part, doc in parts))
+    texts = [bytes([65 + k % 7]) * (k % 5) + shared + bytes([97 + k % 3]) * (4 + k) for k in range(40)]
+    parts = []
+    for doc, data in enumerate(texts):
+        bounds, keys, _, _ = substring_dedup.pieces(data)
+        for key, start, end in zip(keys.tolist(), bounds.tolist(), bounds[1:].tolist()):
+            parts.append((key, data[start : end + n - 1], doc, 0, start, end + n - 1))
+    columns = zip(*sorted(parts))
     batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=list(substring_dedup.PLACES))
     found = [r for b in substring_dedup.compare(iter([batch])) for r in b.to_pylist()]
+    assert any(r["digest"] is not None for r in found)
     first = {}
     for r in found:
         if r["digest"] is not None:
             first[r["digest"]] = min(r["doc"], first.get(r["digest"], r["doc"]))
-    covered = {doc: set() for _, doc in parts}
+    covered = {doc: set() for doc in range(len(texts))}
     for r in found:
         if r["digest"] is None or r["doc"] > first[r["digest"]]:
             covered[r["doc"]].update(range(r["start"], r["end"]))
-    for part, doc in parts:
-        earlier = [p for p, d in parts if d < doc]
-        held = [i for i in range(len(part) - n + 1) if any(part[i : i + n] in p for p in earlier)]
+    for doc, data in enumerate(texts):
+        held = [i for i in range(len(data) - n + 1) if any(data[i : i + n] in earlier for earlier in texts[:doc])]
         assert covered[doc] == {j for i in held for j in range(i, i + n)}
 
 
