@@ -8,8 +8,10 @@
 3. Within a list, signatures are merged by counting equal coordinates, and members
    without a partner above the match threshold are skipped.  What is left is
    confirmed on the full shingle sets, except for pairs already connected.  Long
-   lists are compared in blocks, each pair of blocks in its own group.  Only links
-   that connect something are returned, fewer than a block has members, never all pairs.
+   lists are cut into blocks that have a few members in common, which connects
+   most of what is alike in time proportional to the list.  Members that are still
+   apart from the list's largest component then meet all others, block by block.
+   Only links that connect something are returned, never all pairs.
 4. Links are resolved to components by distributed label propagation.
 """
 
@@ -20,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpml.llm.common import (
@@ -43,8 +45,12 @@ POSTED = 8
 #: Accepted probability that a pair just similar enough has fewer equal coordinates than are asked for.
 MISSED = 1e-6
 
-#: Members of a posting list that one task compares with one another.
+#: Members of a posting list that are compared with one another at once, and the shingles that they may have.
 BLOCK = 2048
+BLOCK_SHINGLES = 2**22
+
+#: The part of each block that is made of members which all blocks of the list have, to connect what is alike.
+IN_ALL_BLOCKS = 1 / 64
 
 LINKS = {"a": "long", "b": "long"}
 ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -94,26 +100,28 @@ def least_matches(percent: int) -> int:
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """(list, doc) for each of the posted coordinates; a list stands for one value of one coordinate."""
+    """(list, doc, size) for each of the posted coordinates; a list stands for one value of one coordinate."""
     numbers = np.arange(1, POSTED + 1, dtype=np.uint64) << np.uint64(32)
 
-    def post(doc: int, signed: bytes) -> list[tuple]:
+    def post(doc: int, signed: bytes, size: int) -> list[tuple]:
         keys = mixed(np.frombuffer(signed, np.uint32)[:POSTED] + numbers)
-        return [(key, doc) for key in keys.view(np.int64).tolist()]
+        return [(key, doc, size) for key in keys.view(np.int64).tolist()]
 
-    return flat_map(sets.select("doc", "signature"), {"list": "long", "doc": "long"}, post).distinct()
+    fields = {"list": "long", "doc": "long", "size": "long"}
+    return flat_map(sets.select("doc", "signature", "size"), fields, post).distinct()
 
 
 def shared(rows: DataFrame, *keys: str) -> DataFrame:
-    """Of groups (by ``keys``) of rows (doc, side), those with several members, and of groups with equal members one.
+    """Of groups (by ``keys``) of rows, those with several members, and of groups with equal members one.
 
-    ``members`` is their number.
+    ``members`` is their number and ``weight`` that of their shingles.
     """
+    who = F.xxhash64("doc", "side") if "side" in rows.columns else F.xxhash64("doc")
     groups = rows.groupBy(*keys).agg(
-        F.count("*").alias("members"), F.expr("bit_xor(xxhash64(doc, side))").alias("who"), F.min("doc").alias("first")
+        F.count("*").alias("members"), F.sum("size").alias("weight"), F.bit_xor(who).alias("who"), F.min("doc").alias("first")
     )
-    one = groups.where("members > 1").groupBy("members", "who", "first").agg(F.min(F.struct(*keys)).alias("key"))
-    return rows.join(one.select("members", "key.*"), [*keys])
+    same = groups.where("members > 1").groupBy("members", "weight", "who", "first")
+    return rows.join(same.agg(F.min(F.struct(*keys)).alias("key")).select("members", "weight", "key.*"), [*keys])
 
 
 def partners(signed: np.ndarray, sides: np.ndarray, least: int) -> np.ndarray:
@@ -163,21 +171,11 @@ def connected(parts: list[tuple[int, bytes, bytes, int]], percent: int, least: i
     return found
 
 
-def links(docs: DataFrame, sets: DataFrame, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
-    """Confirmed links (a, b) that connect every two similar documents of ``sets``."""
-    lists = shared(postings(sets).withColumn("side", F.lit(0)), "list")
-    # A list of n blocks is compared as pairs of blocks (x, y), x <= y; each member goes to the n pairs with its block.
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), blocks - 1),
-        lambda k: F.struct(F.least(k, block).alias("x"), F.greatest(k, block).alias("y")),
-    )
-    members = (
-        lists.select("list", "doc", block.alias("block"), F.explode(pairs).alias("pair"))
-        .join(sets.select("doc", "signature"), "doc")
-        .select("list", "pair.x", "pair.y", "doc", F.when(F.expr("pair.x = pair.y"), 0).otherwise(F.col("block")).alias("side"), "signature")
-    )
+def confirmed(docs: DataFrame, members: DataFrame, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """Links (a, b) that connect every two similar documents of each group of ``members``.
+
+    members: (list, x, y, doc, side, signature, size), grouped by the first three.
+    """
     least, schema = least_matches(percent), arrow_schema(LINKS)
 
     def skip(table: pa.Table) -> pa.Table:
@@ -199,6 +197,73 @@ def links(docs: DataFrame, sets: DataFrame, size: int, percent: int, id_column:
     return compared.groupBy("list", "x", "y").applyInArrow(compare, ddl(LINKS))
 
 
+def blocks_for(members: str, weight: str) -> Column:
+    """How many blocks hold so many members with so many shingles."""
+    return F.greatest(F.ceil(F.col(members) / BLOCK), F.ceil(F.col(weight) / BLOCK_SHINGLES)).cast("int")
+
+
+def block_of(blocks: Column) -> Column:
+    """The block of a document, one of ``blocks``."""
+    return F.pmod(F.xxhash64("doc"), F.greatest(blocks, F.lit(1))).cast("int")
+
+
+def first_groups(lists: DataFrame) -> DataFrame:
+    """Every list as its blocks; a list of several blocks has a few members that are in all of them."""
+    blocks, chance = blocks_for("members", "weight"), F.pmod(F.xxhash64("doc", F.lit("in all")), F.col("members"))
+    in_all = chance < F.greatest(F.lit(1.0), F.col("members") / blocks * IN_ALL_BLOCKS)
+    everywhere = F.when(in_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_of(blocks)))
+    return lists.select("list", F.explode(everywhere).alias("x"), F.lit(0).alias("y"), "doc", F.lit(0).alias("side"))
+
+
+def other_groups(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of blocks (x, y) in which members of a list meet that may be similar but are not connected yet.
+
+    The members in the list's largest component need no comparison with one
+    another.  The others have the first ``p`` blocks, which meet all blocks.
+    """
+    known = lists.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    parts = known.groupBy("list", "component").agg(F.count("*").alias("n"), F.sum("size").alias("w"))
+    most = parts.groupBy("list").agg(
+        F.max(F.struct("n", "w", "component")).alias("most"), F.sum("n").alias("n"), F.sum("w").alias("w")
+    )
+    left = most.where("n > most.n").select(
+        "list",
+        F.col("most.component").alias("largest"),
+        blocks_for("most.n", "most.w").alias("q"),
+        F.expr("n - most.n").alias("n"),
+        F.expr("w - most.w").alias("w"),
+    ).withColumn("p", blocks_for("n", "w"))
+    is_other, p, q = F.col("component") != F.col("largest"), F.col("p"), F.col("q")
+    block = F.when(is_other, block_of(p)).otherwise(p + block_of(q))
+    partner = F.sequence(F.lit(0), F.when(is_other, p + q).otherwise(p) - 1)
+    return (
+        known.join(left, "list")
+        .select("list", "doc", block.alias("block"), F.explode(partner).alias("partner"))
+        .select(
+            "list",
+            F.least("block", "partner").alias("x"),
+            F.greatest("block", "partner").alias("y"),
+            "doc",
+            F.when(F.expr("block = partner"), 0).otherwise(F.col("block")).alias("side"),
+        )
+    )
+
+
+def linked(docs: DataFrame, sets: DataFrame, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """(doc, component) for every document of ``sets`` that is connected with another over similar documents."""
+
+    def links(groups: DataFrame) -> DataFrame:
+        return confirmed(docs, groups.join(sets, "doc"), size, percent, id_column, text_column)
+
+    lists = cut(shared(postings(sets), "list"))
+    found = components(links(first_groups(lists)))
+    long = lists.where(blocks_for("members", "weight") > 1).select("list", "doc", "size")
+    if long.isEmpty():
+        return found
+    rest = links(other_groups(long, found))
+    return components(rest.unionByName(found.toDF("a", "b")))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(doc, component) for every document with a link: the smallest document that it is connected with.
 
@@ -233,10 +298,10 @@ def near_duplicates(
     """
     signed = cut(signatures(docs, size, id_column, text_column))
     classes = signed.where("same IS NOT NULL").groupBy("same").agg(
-        F.min("doc").alias("first"), F.first("signature").alias("signature")
+        F.min("doc").alias("first"), F.first("signature").alias("signature"), F.first("n_shingles").alias("size")
     )
-    sets = classes.select(F.col("first").alias("doc"), "signature")
-    found = components(links(docs, sets, size, percent, id_column, text_column))
+    sets = classes.select(F.col("first").alias("doc"), "signature", "size")
+    found = linked(docs, sets, size, percent, id_column, text_column)
     labels = classes.join(found, F.col("first") == F.col("doc"), "left").select(
         "same", F.coalesce("component", "first").alias("component")
     )

@@ -108,11 +108,17 @@ def test_components_match_all_pairs(documents):
 
 
 def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_dup, "BLOCK", 3)
-    words = [f"w{i}" for i in range(60)]
+    words = [f"w{i}" for i in range(200)]
     rows = [(k, " ".join([*words[:k], "changed", *words[k + 1 :]])) for k in range(12)]
-    found = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
-    assert {r["component_id"] for r in found} == {0}
+    # neighbours are alike here, others are not, so only a chain of links connects them
+    rows += [(100 + k, " ".join(f"v{i}" for i in range(12 * k, 12 * k + 150))) for k in range(30) if k != 15]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {k: 0 if k < 100 else 100 if k < 115 else 116 for k, _ in rows}
+    for setting, value in (("BLOCK", 2048), ("BLOCK", 3), ("BLOCK_SHINGLES", 500)):
+        with monkeypatch.context() as m:
+            m.setattr(near_dup, setting, value)
+            found = near_dup.near_duplicates(table, 3, 80).collect()
+        assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
 def test_empty_tables(no_documents):
