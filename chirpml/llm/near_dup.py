@@ -260,8 +260,10 @@ def linked(docs: DataFrame, sets: DataFrame, size: int, percent: int, id_column:
     long = lists.where(blocks_for("members", "weight") > 1).select("list", "doc", "size")
     if long.isEmpty():
         return found
-    rest = links(other_groups(long, found))
-    return components(rest.unionByName(found.toDF("a", "b")))
+    apart = cut(other_groups(long, found))
+    if apart.isEmpty():
+        return found
+    return components(links(apart).unionByName(found.toDF("a", "b")))
 
 
 def components(edges: DataFrame) -> DataFrame:
