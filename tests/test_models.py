@@ -13,6 +13,8 @@ from chirpml.operators.balance import kmeans_balance, kmeans_centres
 from chirpml.operators.features import feature_names
 from chirpml.operators.metrics import accuracy_report, confusion_matrix, per_class_summary, r2_score
 from chirpml.operators.models import class_probabilities, naive_bayes_parameters
+from chirpml.plans import training
+from chirpml.plans.sentiment import train_and_report
 from chirpml.plans.training import load_models, train_models
 
 SEPARABLE = [("1", 4.0, "love good movie"), ("2", 4.0, "love good day"), ("3", 0.0, "hate bad movie"), ("4", 0.0, "hate bad day")]
@@ -35,6 +37,15 @@ def test_models_predict_label_values_after_reload(separable_models):
         assert got == [4.0, 4.0, 0.0, 0.0], kind
 
 
+@pytest.mark.parametrize("job", [train_models, lambda df, folder: train_and_report(df, [0.0, 4.0], folder)])
+def test_classifiers_read_vectors_without_slot_names(spark, tmp_folder, monkeypatch, job):
+    """Slot names are as long as the vocabulary and would travel with every task of every pass."""
+    seen, fit = [], training.fit_classifier
+    monkeypatch.setattr(training, "fit_classifier", lambda df, *a, **k: seen.append(df) or fit(df, *a, **k))
+    job(spark.createDataFrame(SEPARABLE, "id string, label double, tweet string"), tmp_folder + "/models")
+    assert [df.schema["features"].metadata for df in seen] == [{}, {}]
+
+
 def test_naive_bayes_parameters_are_distributions(spark, separable_models):
     _, models = separable_models
     rows = naive_bayes_parameters(models.classifiers["nb"], feature_names(models.features)).collect()
