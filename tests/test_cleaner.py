@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from chirpml.operators import lemmas
 from chirpml.operators.cleaner import TextCleaner
-from chirpml.operators.lemmas import lemma_map, sentence_tokens
+from chirpml.operators.lemmas import lemma_map, lemmatize_distinct, sentence_tokens
 
 
 def test_stage_with_lexicon_saves_and_reloads(spark, tmp_folder):
@@ -35,6 +36,19 @@ def test_lemma_map_prefers_verbs(spark):
     assert dict(lemma_map(lexicon).collect()) == {"left": "leave", "a": "a"}
 
 
+def test_only_words_that_change_are_looked_up(spark, monkeypatch):
+    """Words that are their own lemma would be regrouped for nothing."""
+    seen = []
+    monkeypatch.setattr(lemmas, "broadcast_if_small", lambda df: seen.append(df) or df)
+    posts = spark.createDataFrame([(1, "the dogs saw the cat"), (1, "cat"), (2, ""), (3, "dogs")], "id int, t string")
+    lexicon = spark.createDataFrame([("dogs", "dog"), ("cat", "cat"), ("saw", "see")], "form string, lemma string")
+    found = lemmatize_distinct(posts, ["id"], "t", lexicon, "lemmas")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "cat", "cat"), (1, "the dogs saw the cat", "the dog see the cat"), (2, "", ""), (3, "dogs", "dog")
+    ]
+    assert sorted(tuple(r) for r in seen[0].select("token", "lemma").collect()) == [("dogs", "dog"), ("saw", "see")]
+
+
 def test_token_table_keeps_empty_texts_and_positions(spark):
     df = spark.createDataFrame([(1, "a b c"), (2, ""), (3, "x. y z")], "id int, t string")
     rows = sorted(tuple(r) for r in sentence_tokens(df, ["id"], "t").select("id", "sentence_no", "token_no", "token").collect())
