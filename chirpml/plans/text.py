@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chirpml.functions import text as tx
 from chirpml.operators.cleaner import TextCleaner
-from chirpml.operators.lemmas import lemma_map, lemmatize_distinct, sentence_tokens as token_table
+from chirpml.operators.lemmas import distinct_longest_first, lemma_map, lemmatize_distinct, sentence_tokens as token_table
 from chirpml.plans import sql_text as q
 from chirpml.session import new_work_folder, table
 
@@ -77,13 +77,9 @@ def squeeze_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return words.select("word", squeezed.alias("squeezed"), F.length(squeezed).alias("squeezed_length"))
 
 
-def _cleaned_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_text(spark, folder).distinct()
-
-
 def sentence_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token of each distinct (id, cleaned text) pair."""
-    return token_table(_cleaned_pairs(spark, folder), ["id", "cleaned"], "cleaned")
+    return token_table(distinct_longest_first(clean_text(spark, folder), "cleaned"), ["id", "cleaned"], "cleaned")
 
 
 def lemmatize(spark: SparkSession, folder: str) -> DataFrame:

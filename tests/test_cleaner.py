@@ -69,3 +69,17 @@ def test_a_text_on_half_of_all_rows_does_not_meet_in_one_task(spark, tmp_folder)
         assert found.count() == 8000 and found.where("clean is null").count() == 0
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_tokens_of_long_texts_come_first_in_each_task(spark, monkeypatch):
+    """A Parquet file has room for the first texts in its dictionary and stores each of the others once per word."""
+    monkeypatch.setattr(lemmas, "REPEATED_CHARACTERS", 20_000)
+    texts = [(i, " ".join(["word"] * (100 if i % 10 == 0 else 1 + i % 7))) for i in range(200)]
+    df = spark.createDataFrame(texts + texts[:50], "id long, t string").coalesce(1)
+    found = lemmas.distinct_longest_first(df, "t")
+    parts = [[tuple(r) for r in part] for part in found.rdd.glom().collect()]
+    assert sorted(r for part in parts for r in part) == texts
+    assert len(parts) > 50  # 25 long rows with 100 words of 499 characters in all, each repeated 100 times
+    for part in parts:
+        lengths = [len(t) for _, t in part]
+        assert lengths == sorted(lengths, reverse=True)
