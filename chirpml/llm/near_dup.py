@@ -52,6 +52,9 @@ BLOCK_SHINGLES = 2**22
 #: The part of each block that is made of members which all blocks of the list have, to connect what is alike.
 IN_ALL_BLOCKS = 1 / 64
 
+#: Bits of the bitmap that tells whose texts are compared: for each document, and at most (32 MB).
+BITS_PER_DOC, MOST_BITS = 32, 2**28
+
 LINKS = {"a": "long", "b": "long"}
 ASCII_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -171,6 +174,23 @@ def connected(parts: list[tuple[int, bytes, bytes, int]], percent: int, least: i
     return found
 
 
+def mostly_in(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All rows of ``texts`` whose ``doc`` is among the distinct ones of ``chosen``, and a few others.
+
+    A bitmap of hashed documents tells them apart where they are read, so texts are
+    not shuffled; joins on ``doc`` drop the others.
+    """
+    size = min(max(chosen.count() * BITS_PER_DOC, 1), MOST_BITS)
+    place = F.pmod(F.xxhash64("doc"), F.lit(size)) + 1
+    position = F.bitmap_bit_position(place)
+    pages = chosen.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(
+        F.bitmap_construct_agg(position).alias("bits")
+    )
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(position, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, F.pmod(position, F.lit(8)).cast("int")) == 1
+    return texts.join(F.broadcast(pages), (F.bitmap_bucket_number(place) == F.col("page")) & is_set, "left_semi")
+
+
 def confirmed(docs: DataFrame, members: DataFrame, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """Links (a, b) that connect every two similar documents of each group of ``members``.
 
@@ -189,7 +209,7 @@ def confirmed(docs: DataFrame, members: DataFrame, size: int, percent: int, id_c
     alike = cut(members.groupBy("list", "x", "y").applyInArrow(skip, members.schema))
     texts = docs.select(document_key(id_column).alias("doc"), F.col(text_column).alias("text"))
     full = flat_map(
-        texts.join(alike.select("doc").distinct(), "doc", "left_semi"),
+        mostly_in(texts, alike.select("doc").distinct()),
         {"doc": "long", "shingles": "binary"},
         lambda doc, text: [(doc, shingles(text, size).tobytes())],
     )

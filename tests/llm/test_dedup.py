@@ -121,6 +121,26 @@ def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
         assert {r["doc_id"]: r["component_id"] for r in found} == expected
 
 
+def test_texts_are_compared_without_a_shuffle_of_all_texts(spark, capsys):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(k, " ".join([*words[:k], "changed", *words[k + 1 :]])) for k in range(5)]
+    rows += [(100 + k, f"{k} other words of text {k}") for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = near_dup.signatures(docs, 3, "doc_id", "text").withColumnRenamed("n_shingles", "size").drop("same")
+    members = sets.selectExpr("0L list", "0 x", "0 y", "doc", "0 side", "signature", "size")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a large table
+    try:
+        links = near_dup.confirmed(docs, members, 3, 80, "doc_id", "text")
+        links.explain("formatted")
+        found = near_dup.components(links).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {tuple(r) for r in found} == {(k, 0) for k in range(1, 5)}
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_empty_tables(no_documents):
     assert line_dedup.dedup_lines(no_documents).count() == 0
     assert substring_dedup.remove_repeats(no_documents).count() == 0
