@@ -46,6 +46,19 @@ def test_classifiers_read_vectors_without_slot_names(spark, tmp_folder, monkeypa
     assert [df.schema["features"].metadata for df in seen] == [{}, {}]
 
 
+@pytest.mark.parametrize("job", [train_models, lambda df, folder, kinds: train_and_report(df, [0.0, 4.0], folder, kinds=kinds)])
+def test_training_reads_each_text_once(spark, tmp_folder, job):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = spark.createDataFrame(SEPARABLE, "id string, label double, tweet string")
+    job(rows.withColumn("tweet", F.udf(counted)("tweet")), tmp_folder, kinds=("nb",))
+    assert read.value == len(SEPARABLE)
+
+
 def test_naive_bayes_parameters_are_distributions(spark, separable_models):
     _, models = separable_models
     rows = naive_bayes_parameters(models.classifiers["nb"], feature_names(models.features)).collect()
