@@ -40,6 +40,7 @@ from chirpml.plans.training import (
     id_divisible_by_5,
     load_models,
     split_column,
+    train_and_vectorize,
     train_models,
     with_valid_labels,
 )
@@ -363,11 +364,13 @@ SELECT truth AS label, prediction, count(*) AS count FROM predicted GROUP BY tru
 
 def _held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out labelled rows scored by NB and LR fitted on the training split."""
-    models = _train_split_models(spark, folder, ("nb", "lr"))
-    held_out = labelled_rows(spark, folder).where(id_divisible_by_5())
-    vectors = models.features.transform(held_out).select("label", feat.FEATURES)
+    models, vectors = train_and_vectorize(
+        labelled_rows(spark, folder).withColumn("split", split_column()), new_work_folder(spark, "abuse_models"),
+        ["split"], ("nb", "lr"), SETTINGS, BINARY_LABELS, F.col("split") == "train",
+    )
+    held_out = vectors.where(F.col("split") == "test")
     scored = [
-        models.classifiers[kind].transform(vectors).select(F.lit(kind).alias("model"), "label", "prediction")
+        models.classifiers[kind].transform(held_out).select(F.lit(kind).alias("model"), "label", "prediction")
         for kind in ("nb", "lr")
     ]
     return scored[0].unionByName(scored[1])

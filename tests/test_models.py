@@ -13,7 +13,7 @@ from chirpml.operators.balance import kmeans_balance, kmeans_centres
 from chirpml.operators.features import feature_names
 from chirpml.operators.metrics import accuracy_report, confusion_matrix, per_class_summary, r2_score
 from chirpml.operators.models import class_probabilities, naive_bayes_parameters
-from chirpml.plans import training
+from chirpml.plans import abuse, training
 from chirpml.plans.sentiment import train_and_report
 from chirpml.plans.training import load_models, train_models
 
@@ -59,6 +59,21 @@ def test_training_reads_each_text_once(spark, tmp_folder, job):
     assert read.value == len(SEPARABLE)
 
 
+@pytest.mark.parametrize("query, held_out", [(abuse.held_out_accuracy, 2), (abuse.held_out_confusion, 2)])
+def test_scoring_the_sheet_of_the_training_reads_each_text_once(spark, monkeypatch, query, held_out):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = [(id, label / 4, text) for id, label, text in SEPARABLE] + [("5", 1.0, "love day"), ("10", 0.0, "bad day")]
+    sheet = spark.createDataFrame(rows, "id string, label double, tweet string")
+    monkeypatch.setattr(abuse, "hate_train", lambda *_: sheet.withColumn("tweet", F.udf(counted)("tweet")))
+    assert query(spark, "").collect()
+    assert read.value == len(SEPARABLE) + held_out
+
+
 def test_naive_bayes_parameters_are_distributions(spark, separable_models):
     _, models = separable_models
     rows = naive_bayes_parameters(models.classifiers["nb"], feature_names(models.features)).collect()
