@@ -179,8 +179,10 @@ def _train_split_models(spark: SparkSession, folder: str, kinds: tuple[str, ...]
 
 def _scored_train_posts(spark: SparkSession, folder: str, kind: str) -> tuple[ModelSet, DataFrame]:
     """The saved models and their predictions for all training rows, repeats included."""
-    models = load_models(_train_split_models(spark, folder, (kind,)).folder, (kind,))
-    return models, models.score(training_rows(spark, folder), kind)
+    models, vectors = train_and_vectorize(
+        training_rows(spark, folder), new_work_folder(spark, "abuse_models"), ["id"], (kind,), SETTINGS, BINARY_LABELS
+    )
+    return models, models.classifiers[kind].transform(vectors)
 
 
 def naive_bayes(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,8 @@ def test_training_reads_each_text_once(spark, tmp_folder, job):
     assert read.value == len(SEPARABLE)
 
 
-@pytest.mark.parametrize("query, held_out", [(abuse.held_out_accuracy, 2), (abuse.held_out_confusion, 2)])
+@pytest.mark.parametrize("query, held_out", [(abuse.held_out_accuracy, 2), (abuse.held_out_confusion, 2), (abuse.lr_summary, 0),
+                                             (abuse.logistic_regression, 0), (abuse.naive_bayes, 0)])
 def test_scoring_the_sheet_of_the_training_reads_each_text_once(spark, monkeypatch, query, held_out):
     read = spark.sparkContext.accumulator(0)
 
